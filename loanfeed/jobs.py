@@ -11,7 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanfeed.operators import aging, delinquency, dues, payments, profile
+from loanfeed.operators import aging, delinquency, delivery, dues, monitoring, movements, payments, portfolio, profile, quality
 from loanfeed.plans import report as report_plan
 from loanfeed.sources.ledger import Ledger, business_context as _business_context, business_date
 
@@ -170,3 +170,161 @@ def portfolio_balance_report(spark: SparkSession, root: str, generated_at: dt.da
     c = _ctx(spark, root)
     when = generated_at or dt.datetime.now()
     return report_plan.portfolio_balance_report(c.ledger, c.as_of, when, options=c.options)
+
+
+def _records(spark: SparkSession, root: str) -> tuple[Context, DataFrame]:
+    c = _ctx(spark, root)
+    recs = report_plan.portfolio_balance_report(c.ledger, c.as_of, dt.datetime.now(), options=c.options)
+    return c, recs
+
+
+def branch_aging_summary(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.branch_aging_summary(_records(spark, root)[1])
+
+
+def product_portfolio_summary(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.product_portfolio_summary(_records(spark, root)[1])
+
+
+def cash_flow_projection(spark: SparkSession, root: str) -> DataFrame:
+    c, recs = _records(spark, root)
+    return portfolio.cash_flow_projection(recs, spark, c.as_of)
+
+
+def arrears_top_customers(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.arrears_top_customers(_records(spark, root)[1])
+
+
+def days_past_due_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.days_past_due_distribution(_records(spark, root)[1])
+
+
+def approx_days_past_due_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.approx_days_past_due_quantiles(_records(spark, root)[1])
+
+
+def credit_line_utilization(spark: SparkSession, root: str) -> DataFrame:
+    led = Ledger(spark, root)
+    return portfolio.credit_line_utilization(led.loans, led.credit_lines)
+
+
+def first_default_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.first_default_cohorts(Ledger(spark, root).loans)
+
+
+def installment_status_mix(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.installment_status_mix(Ledger(spark, root).installments)
+
+
+# --- data quality -------------------------------------------------------------
+
+
+def orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_references(Ledger(spark, root))
+
+
+def customer_identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.customer_identity_conflicts(Ledger(spark, root).customers)
+
+
+def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return quality.customer_identity_clusters(Ledger(spark, root).customers)
+
+
+def report_exclusions(spark: SparkSession, root: str) -> DataFrame:
+    led = Ledger(spark, root)
+    return quality.report_exclusions(led.loans, led.products, led.frequencies, led.customers)
+
+
+def overdue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    c = _ctx(spark, root)
+    return quality.overdue_reconciliation(c.ledger.loans, c.ledger.installments, c.as_of)
+
+
+# --- movements -----------------------------------------------------------------
+
+
+def late_posted_movements(spark: SparkSession, root: str) -> DataFrame:
+    return movements.late_posted_movements(Ledger(spark, root).movements)
+
+
+def movement_activity_daily(spark: SparkSession, root: str) -> DataFrame:
+    return movements.movement_activity_daily(Ledger(spark, root).movements)
+
+
+def approx_changed_loans_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return movements.approx_changed_loans_per_day(Ledger(spark, root).movements)
+
+
+def changed_loans(spark: SparkSession, root: str) -> DataFrame:
+    c = _ctx(spark, root)
+    return movements.changed_loans(c.ledger.movements, c.as_of)
+
+
+def movement_high_water(spark: SparkSession, root: str) -> DataFrame:
+    c = _ctx(spark, root)
+    return movements.movement_high_water(c.ledger.movements, c.as_of)
+
+
+def loan_activity_top(spark: SparkSession, root: str) -> DataFrame:
+    return movements.loan_activity_top(Ledger(spark, root).movements)
+
+
+def loan_running_balance(spark: SparkSession, root: str) -> DataFrame:
+    return movements.loan_running_balance(Ledger(spark, root).movements)
+
+
+# --- run log -------------------------------------------------------------------
+
+
+def active_hour_ticks(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.active_hour_ticks(Ledger(spark, root).service_runs)
+
+
+def failure_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.failure_streaks(Ledger(spark, root).service_runs)
+
+
+def failure_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.failure_alerts(monitoring.failure_streaks(Ledger(spark, root).service_runs))
+
+
+def quiet_period_starts(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.quiet_period_starts(Ledger(spark, root).service_runs)
+
+
+def run_outcome_daily(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.run_outcome_daily(Ledger(spark, root).service_runs)
+
+
+# --- delivery log ----------------------------------------------------------------
+
+
+def rejected_requests(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.rejected_requests(Ledger(spark, root).delivery_responses)
+
+
+def delivery_summary(spark: SparkSession, root: str) -> DataFrame:
+    led = Ledger(spark, root)
+    return delivery.delivery_summary(led.delivery_responses, led.service_runs)
+
+
+def audit_summary(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.audit_summary(Ledger(spark, root).delivery_responses)
+
+
+def audit_records(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
+    responses = delivery.at_endpoint(Ledger(spark, root).delivery_responses, delivery.FEED_ENDPOINT)
+    return delivery.audit_records(responses, now or dt.datetime.now())
+
+
+def delivery_status_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.delivery_status_breakdown(Ledger(spark, root).delivery_responses)
+
+
+def failed_delivery_resend(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.failed_delivery_resend(Ledger(spark, root).delivery_responses)
+
+
+def approx_delivery_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.approx_delivery_latency_percentiles(Ledger(spark, root).delivery_responses)
