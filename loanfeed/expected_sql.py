@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PACKAGES = ("loanfeed.operators", "loanfeed.plans")
+_PACKAGES = ("loanfeed.operators", "loanfeed.plans", "loanfeed.sources", "loanfeed.streaming")
 
 
 def names() -> list[str]:

@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanfeed.operators import aging, delinquency, delivery, dues, monitoring, movements, payments, portfolio, profile, quality
 from loanfeed.plans import report as report_plan
+from loanfeed.plans import delivery as delivery_plan
+from loanfeed.plans.delivered_state import DeliveredState
+from loanfeed.session import scratch_path
 from loanfeed.sources.ledger import Ledger, business_context as _business_context, business_date
+from loanfeed.sources.schemas import SCHEMAS
+from loanfeed.sources.snapshot import load_snapshot
+from loanfeed.streaming import activity as stream_activity
+from loanfeed.streaming import alerts as stream_alerts
+from loanfeed.streaming.sink import file_stream
 
 
 class Context:
@@ -328,3 +336,56 @@ def failed_delivery_resend(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_delivery_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return delivery.approx_delivery_latency_percentiles(Ledger(spark, root).delivery_responses)
+
+
+# --- written outputs: snapshot, payload export, delivered state ------------------
+
+
+def ledger_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the ledger into a fresh folder under the shared checkpoint root; returns counts."""
+    return load_snapshot(spark, root, scratch_path(spark, "snapshot"))
+
+
+def balance_payload_export(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the portfolio's keyed JSON documents and returns them as read back."""
+    c, recs = _records(spark, root)
+    path = delivery_plan.write_payloads(delivery_plan.to_payloads(recs), scratch_path(spark, "payloads"))
+    return spark.read.schema("key STRING, payload STRING").json(path)
+
+
+def delivered_state_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merges the feed's accepted replies into a fresh state table and returns its current state."""
+    state = DeliveredState(spark, scratch_path(spark, "delivered_state"))
+    state.merge(Ledger(spark, root).delivery_responses)
+    return state.current()
+
+
+# --- streams (run to the end of the available input) ------------------------------
+
+
+def _stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    # A one-character class makes the name a glob, so the single file is a stream source.
+    return file_stream(spark, root, f"{table}[.]parquet", SCHEMAS[table])
+
+
+def streaming_movement_activity(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "streams/movement_activity")
+    run = stream_activity.start_movement_activity(_stream(spark, root, "movements"), f"{base}/out", f"{base}/checkpoint")
+    run.await_all()
+    return stream_activity.movement_activity_table(spark, f"{base}/out")
+
+
+def streaming_delivery_summary(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "streams/delivery_summary")
+    run = stream_activity.start_delivery_summary(
+        _stream(spark, root, "delivery_responses"), f"{base}/out", f"{base}/checkpoint"
+    )
+    run.await_all()
+    return stream_activity.delivery_summary_table(spark, f"{base}/out")
+
+
+def streaming_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "streams/failure_alerts")
+    run = stream_alerts.start_failure_alerts(_stream(spark, root, "service_runs"), f"{base}/out", f"{base}/checkpoint")
+    run.await_all()
+    return stream_alerts.alerts_table(spark, f"{base}/out")

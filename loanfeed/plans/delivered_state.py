@@ -1,0 +1,94 @@
+"""Current delivered state: per loan, the newest balance document the feed accepted.
+
+The state is an upserted table kept as numbered Parquet versions under one
+folder. Each merge reads the last committed version, folds in the accepted
+replies of runs not merged before, and writes the next version; a small
+commit log names the versions that are complete. Runs already merged are
+remembered, so replaying them leaves the state unchanged.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+
+from loanfeed.operators.delivery import FEED_ENDPOINT, at_endpoint
+
+LOG_SCHEMA = StructType(
+    [StructField("version", LongType(), False), StructField("committed_at", TimestampNTZType(), False)]
+)
+
+
+class DeliveredState:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _version(self) -> int:
+        try:
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_commits")
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return 0
+            raise
+        v = log.agg(F.max("version")).first()[0]
+        return int(v or 0)
+
+    def _read(self, version: int, part: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/v={version:08d}/{part}")
+
+    def current(self) -> DataFrame | None:
+        """The state of the last committed version, or None before the first merge."""
+        v = self._version()
+        return None if v == 0 else self._read(v, "state")
+
+    def merged_runs(self) -> DataFrame | None:
+        v = self._version()
+        return None if v == 0 else self._read(v, "runs")
+
+    def merge(self, responses: DataFrame, feed_endpoint: str = FEED_ENDPOINT) -> int:
+        """Folds accepted feed replies of new runs into the state; returns the new version."""
+        version = self._version()
+        accepted = at_endpoint(responses, feed_endpoint).filter(F.col("ok"))
+        prev_state = None if version == 0 else self._read(version, "state")
+        prev_runs = None if version == 0 else self._read(version, "runs")
+        if prev_runs is not None:
+            accepted = accepted.join(prev_runs, "run_id", "left_anti")
+        incoming = accepted.groupBy("object_key").agg(
+            F.max(
+                F.struct(
+                    F.col("finished_at").alias("delivered_at"),
+                    F.col("run_id").alias("run_id"),
+                    F.col("original_request").alias("payload"),
+                )
+            ).alias("_latest"),
+            F.count_distinct("run_id").alias("accepted_runs"),
+        )
+        if prev_state is not None:
+            before = prev_state.select(
+                "object_key", F.struct("delivered_at", "run_id", "payload").alias("_latest"), "accepted_runs"
+            )
+            incoming = (
+                before.unionByName(incoming)
+                .groupBy("object_key")
+                .agg(F.max("_latest").alias("_latest"), F.sum("accepted_runs").alias("accepted_runs"))
+            )
+        state = incoming.select(
+            "object_key",
+            F.col("_latest.delivered_at").alias("delivered_at"),
+            F.col("_latest.run_id").alias("run_id"),
+            F.col("_latest.payload").alias("payload"),
+            F.col("accepted_runs").cast(LongType()),
+        )
+        runs = accepted.select("run_id").distinct()
+        if prev_runs is not None:
+            runs = prev_runs.unionByName(runs).distinct()
+        nxt = version + 1
+        state.write.mode("overwrite").parquet(f"{self.path}/v={nxt:08d}/state")
+        runs.write.mode("overwrite").parquet(f"{self.path}/v={nxt:08d}/runs")
+        commit = self.spark.createDataFrame([(nxt, dt.datetime.now())], LOG_SCHEMA)
+        commit.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
+        return nxt

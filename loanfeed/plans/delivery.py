@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import socket
+import sys
 import time
 import urllib.error
 import urllib.request
@@ -21,6 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -36,6 +38,10 @@ from pyspark.sql.types import (
 from loanfeed.operators.delivery import AUDIT_ENDPOINT, FEED_ENDPOINT, RESPONSE_COLUMNS, audit_records
 from loanfeed.plans.report import RECORD_COLUMNS, RECORD_KEY
 
+# The posting loop, outcome type and HTTP transport run on executors; they are
+# shipped by value so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_TIMEOUT = 30.0
 DEFAULT_CONCURRENCY = 10
 TIMEOUT_STATUS, TIMEOUT_REASON = 504, "Timeout Error"
