@@ -11,11 +11,12 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanfeed.operators import risk
 from loanfeed.operators import aging, delinquency, delivery, dues, monitoring, movements, payments, portfolio, profile, quality
 from loanfeed.plans import report as report_plan
 from loanfeed.plans import delivery as delivery_plan
 from loanfeed.plans.delivered_state import DeliveredState
-from loanfeed.session import scratch_path
+from loanfeed.session import checkpoint_root, scratch_path
 from loanfeed.sources.ledger import Ledger, business_context as _business_context, business_date
 from loanfeed.sources.schemas import SCHEMAS
 from loanfeed.sources.snapshot import load_snapshot
@@ -389,3 +390,16 @@ def streaming_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
     run = stream_alerts.start_failure_alerts(_stream(spark, root, "service_runs"), f"{base}/out", f"{base}/checkpoint")
     run.await_all()
     return stream_alerts.alerts_table(spark, f"{base}/out")
+
+
+# --- arrears risk -----------------------------------------------------------------
+
+
+def arrears_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Trains the arrears model on the ledger and scores every open current loan."""
+    c = _ctx(spark, root)
+    checkpoint_root(spark)
+    features = risk.loan_features(c.ledger.loans, c.ledger.installments, c.ledger.payments, c.as_of)
+    features = features.checkpoint()
+    model = risk.train_arrears_model(features)
+    return risk.score_current_loans(model, features)
