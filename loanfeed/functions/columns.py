@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, DecimalType, LongType
 
 from loanfeed.sources.schemas import MONEY
 
@@ -83,3 +84,20 @@ def seconds_between(later: str | Column, earlier: str | Column) -> Column:
 def round_half_up(c: Column, scale: int) -> Column:
     """Round half away from zero (decimal HALF_UP), as money rounding expects."""
     return F.round(c, scale)
+
+
+CENT = Decimal("0.01")
+
+
+def to_cents(amount: str | Column) -> Column:
+    """A money amount as a whole number of cents (exact for two-decimal money).
+
+    Sums of many money values run on 64-bit integers instead of wide
+    decimals; an overflow raises an error under ANSI mode, it never wraps.
+    """
+    return (col(amount) * F.lit(100)).cast(LongType())
+
+
+def from_cents(cents: str | Column) -> Column:
+    """Cents back to an exact two-decimal amount."""
+    return col(cents).cast(DecimalType(20, 0)) * F.lit(CENT)

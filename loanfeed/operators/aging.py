@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from loanfeed.functions.columns import as_date, days_between, sum_parts
+from loanfeed.functions.columns import as_date, days_between, from_cents, sum_parts, to_cents
 from loanfeed.sources.schemas import MONEY
 
 
@@ -123,21 +123,20 @@ def aging_by_band(aged: DataFrame, bands=DEFAULT_BANDS, band_scale: int | None =
     )
 
 
-def band_columns(
-    days: Column, amount: Column, bands=DEFAULT_BANDS, band_scale: int | None = 0, where: Column | None = None
-) -> list[Column]:
+def band_columns(band_id: Column, amount_cents: Column, bands=DEFAULT_BANDS, band_scale: int | None = 0) -> list[Column]:
     """Aggregate expressions, one zero-filled column per band label.
 
-    Used by the aging pivot and by the fused installment summary of the
-    balance report, so both round the same way.
+    ``band_id`` and ``amount_cents`` are per-row columns computed before the
+    aggregation (see ``band_of`` and ``to_cents``), so each aggregate is an
+    integer compare and a 64-bit sum. Used by the aging pivot and by the
+    balance report's installment summary, so both round the same way.
     """
     cols = []
     for b in _check_bands(bands):
-        cond = days.between(F.lit(b.lower), F.lit(b.upper))
-        if where is not None:
-            cond = cond & where
-        total = _band_total(F.when(cond, amount), band_scale)
-        cols.append(F.coalesce(total, F.lit(0)).cast(MONEY).alias(b.label))
+        total = from_cents(F.sum(F.when(band_id == F.lit(b.band_id), amount_cents)))
+        if band_scale is not None:
+            total = F.round(total, band_scale)
+        cols.append(F.coalesce(total.cast(MONEY), F.lit(0).cast(MONEY)).alias(b.label))
     return cols
 
 
@@ -147,9 +146,12 @@ def aging_pivot(aged: DataFrame, bands=DEFAULT_BANDS, band_scale: int | None = 0
     Written as a single conditional aggregation: the same result as grouping
     by loan and band and pivoting, with one shuffle instead of two.
     """
-    return aged.groupBy("loan_id").agg(
-        *band_columns(F.col("days_late"), F.col("outstanding_principal"), bands, band_scale)
+    pre = aged.select(
+        "loan_id",
+        band_of(F.col("days_late"), bands).alias("_band"),
+        to_cents("outstanding_principal").alias("_cents"),
     )
+    return pre.groupBy("loan_id").agg(*band_columns(F.col("_band"), F.col("_cents"), bands, band_scale))
 
 
 def aging_pivot_cents(aged: DataFrame, bands=DEFAULT_BANDS) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from loanfeed.functions.columns import PAID_STATUS, as_date, norm_code, sum_parts
+from loanfeed.functions.columns import PAID_STATUS, as_date, from_cents, norm_code, sum_parts, to_cents
 from loanfeed.sources.schemas import MONEY
 
 HORIZON_MONTHS = 19
@@ -107,21 +107,23 @@ def dues_by_month(
 
 def month_columns(
     offset: Column,
-    principal: Column,
-    interest: Column,
+    principal_cents: Column,
+    interest_cents: Column,
     tax_factor=DEFAULT_TAX_FACTOR,
     months: int = HORIZON_MONTHS,
-    where: Column | None = None,
     prefix: str = "PAGOMES",
 ) -> list[Column]:
-    """Aggregate expressions, one zero-filled total due per month of the horizon."""
+    """Aggregate expressions, one zero-filled total due per month of the horizon.
+
+    Takes per-row month offsets and amounts in cents (see ``to_cents``);
+    interest is taxed and rounded to cents per month before principal is
+    added, and a month whose principal or interest sum is null counts 0.
+    """
     cols = []
     for k in range(months):
-        cond = offset == F.lit(k)
-        if where is not None:
-            cond = cond & where
-        p = F.sum(F.when(cond, principal))
-        i = F.round(F.sum(F.when(cond, interest)) * _tax(tax_factor), 2)
+        hit = offset == F.lit(k)
+        p = from_cents(F.sum(F.when(hit, principal_cents)))
+        i = F.round(from_cents(F.sum(F.when(hit, interest_cents))) * _tax(tax_factor), 2)
         cols.append(F.coalesce((p + i).cast(MONEY), F.lit(0).cast(MONEY)).alias(f"{prefix}{k:02d}"))
     return cols
 
@@ -135,7 +137,12 @@ def dues_pivot(
     grouping by loan and month and pivoting the month labels.
     """
     k = month_offset(F.col("due_date"), as_of)
-    within = dues.withColumn("month_offset", k).filter(_in_horizon(F.col("month_offset"), months))
+    within = dues.select(
+        "loan_id",
+        k.alias("_k"),
+        to_cents("principal_due").alias("_p"),
+        to_cents("interest_due").alias("_i"),
+    ).filter(_in_horizon(F.col("_k"), months))
     return within.groupBy("loan_id").agg(
-        *month_columns(F.col("month_offset"), F.col("principal_due"), F.col("interest_due"), tax_factor, months)
+        *month_columns(F.col("_k"), F.col("_p"), F.col("_i"), tax_factor, months)
     )

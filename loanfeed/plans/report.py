@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType
 
-from loanfeed.functions.columns import as_date, days_between, is_open_loan, sum_parts
-from loanfeed.operators.aging import DEFAULT_BANDS, band_columns
+from loanfeed.functions.columns import as_date, days_between, is_open_loan, sum_parts, to_cents
+from loanfeed.operators.aging import DEFAULT_BANDS, band_columns, band_of
 from loanfeed.operators.delinquency import days_past_due, in_arrears
 from loanfeed.operators.dues import (
     DEFAULT_TAX_FACTOR,
@@ -118,23 +118,28 @@ BAND_RECORD_COLUMNS = ["VencidoCapital30Dias", "VencidoCapital60Dias", "VencidoC
 def installment_summary(installments: DataFrame, as_of: dt.date, options: ReportOptions = ReportOptions()) -> DataFrame:
     """Per loan, from one pass over its installments: aging bands, monthly dues, oldest arrears.
 
-    Band columns are named after the band labels and month columns
-    ``PAGOMESnn``; all are zero-filled.
+    Each installment is first reduced to a few per-row values (its band if
+    aged, its month if unpaid and in the horizon, amounts in cents), then one
+    aggregation with map-side partial sums builds every column. Band
+    columns are named after the band labels and month columns ``PAGOMESnn``;
+    all are zero-filled.
     """
     d = as_date(as_of)
-    days_late = days_between(d, F.col("payable_date"))
-    outstanding = sum_parts("cap_current", "cap_late", "cap_overdue", "cap_not_payable")
-    return installments.groupBy("loan_id").agg(
-        *band_columns(days_late, outstanding, options.bands, options.band_scale, where=F.col("payable_date") < d),
+    per_row = installments.select(
+        "loan_id",
+        F.when(F.col("payable_date") < d, band_of(days_between(d, F.col("payable_date")), options.bands)).alias("_band"),
+        to_cents(sum_parts("cap_current", "cap_late", "cap_overdue", "cap_not_payable")).alias("_outstanding"),
+        F.when(unpaid(F.col("status")), month_offset(F.col("due_date"), as_of)).alias("_month"),
+        to_cents(principal_due(as_of)).alias("_principal"),
+        to_cents(interest_due(as_of)).alias("_interest"),
+        F.when(in_arrears(F.col("status")), F.col("due_date")).alias("_arrears_due"),
+    )
+    return per_row.groupBy("loan_id").agg(
+        *band_columns(F.col("_band"), F.col("_outstanding"), options.bands, options.band_scale),
         *month_columns(
-            month_offset(F.col("due_date"), as_of),
-            principal_due(as_of),
-            interest_due(as_of),
-            options.tax_factor,
-            options.months,
-            where=unpaid(F.col("status")),
+            F.col("_month"), F.col("_principal"), F.col("_interest"), options.tax_factor, options.months
         ),
-        F.min(F.when(in_arrears(F.col("status")), F.col("due_date"))).alias("oldest_arrears_due"),
+        F.min("_arrears_due").alias("oldest_arrears_due"),
     )
 
 
