@@ -17,7 +17,7 @@ from loanfeed.plans import report as report_plan
 from loanfeed.plans import delivery as delivery_plan
 from loanfeed.plans.delivered_state import DeliveredState
 from loanfeed.session import checkpoint_root, scratch_path
-from loanfeed.sources.ledger import Ledger, business_context as _business_context, business_date
+from loanfeed.sources.ledger import Ledger, business_context as _business_context
 from loanfeed.sources.schemas import SCHEMAS
 from loanfeed.sources.snapshot import load_snapshot
 from loanfeed.streaming import activity as stream_activity
@@ -26,18 +26,27 @@ from loanfeed.streaming.sink import file_stream
 
 
 class Context:
-    """The ledger of one run with its business date and report options."""
+    """The ledger of one run with its business date and report options.
+
+    The few parameters needed are read in one small query on the driver
+    (at most four rows of the parameter table).
+    """
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.date | None = None):
         self.spark = spark
         self.ledger = Ledger(spark, root)
         params = self.ledger.ledger_params
-        self.as_of = as_of or business_date(params)
-        wanted = ["system_label", "origin_label", "tax_factor"]
+        wanted = ["business_date", "system_label", "origin_label", "tax_factor"]
         values = {
             r["key"]: r["value"]
             for r in params.filter(params["key"].isin(wanted)).select("key", "value").collect()
         }
+        if as_of is None:
+            try:
+                as_of = dt.date.fromisoformat((values.get("business_date") or "").strip())
+            except ValueError as exc:
+                raise ValueError("ledger_params has no valid business_date") from exc
+        self.as_of = as_of
         defaults = report_plan.ReportOptions()
         self.options = report_plan.ReportOptions(
             system_label=values.get("system_label", defaults.system_label),
