@@ -98,6 +98,11 @@ def to_cents(amount: str | Column) -> Column:
     return (col(amount) * F.lit(100)).cast(LongType())
 
 
+def decimal_literal(value) -> Column:
+    """An exact decimal literal, written as SQL (much cheaper to build than a Python Decimal literal)."""
+    return F.expr(f"{Decimal(str(value))}BD")
+
+
 def from_cents(cents: str | Column) -> Column:
     """Cents back to an exact two-decimal amount."""
-    return col(cents).cast(DecimalType(20, 0)) * F.lit(CENT)
+    return col(cents).cast(DecimalType(20, 0)) * decimal_literal(CENT)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from loanfeed.functions.columns import PAID_STATUS, as_date, from_cents, norm_code, sum_parts, to_cents
+from loanfeed.functions.columns import PAID_STATUS, as_date, decimal_literal, from_cents, norm_code, sum_parts, to_cents
 from loanfeed.sources.schemas import MONEY
 
 HORIZON_MONTHS = 19
@@ -47,7 +47,7 @@ def month_offset(date: Column, as_of: dt.date) -> Column:
 
 
 def _tax(tax_factor) -> Column:
-    return F.lit(Decimal(str(tax_factor)))
+    return decimal_literal(tax_factor)
 
 
 def unpaid(status: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,78 +13,93 @@ from loanfeed.functions.columns import as_date, is_open_loan, norm_code, sum_par
 from loanfeed.session import checkpoint_root
 
 
-def _refs(df: DataFrame, child_table: str, child_column: str, value: Column | None = None) -> DataFrame:
-    v = F.col(child_column) if value is None else value
-    return df.select(
-        F.lit(child_table).alias("child_table"),
-        F.lit(child_column).alias("child_column"),
-        v.cast(StringType()).alias("_ref"),
-    ).filter(F.col("_ref").isNotNull())
+# Every reference between ledger tables checked by orphan_references:
+# child table, child column, parent table, parent key.
+REFERENCES = [
+    ("installments", "loan_id", "loans", "loan_id"),
+    ("payments", "loan_id", "loans", "loan_id"),
+    ("movements", "loan_id", "loans", "loan_id"),
+    ("loan_xref", "loan_id", "loans", "loan_id"),
+    ("delivery_responses", "object_key", "loans", "loan_id"),
+    ("loans", "customer_id", "customers", "customer_id"),
+    ("credit_lines", "customer_id", "customers", "customer_id"),
+    ("loans", "credit_line_id", "credit_lines", "credit_line_id"),
+    ("loans", "product_id", "products", "product_id"),
+    ("loans", "frequency_id", "frequencies", "frequency_id"),
+]
+# Code references matched trimmed and case-insensitively.
+CODE_REFERENCES = {("loans", "frequency_id")}
 
 
-def _check(children: DataFrame, parent_keys: DataFrame, parent_table: str) -> DataFrame:
-    """Counts per child reference of rows and values missing from ``parent_keys``.
-
-    Child values are first reduced to distinct (reference, value) pairs with
-    their row counts, so a value repeated across much of a child table is one
-    row by the time it meets the parent table.
-    """
-    pairs = children.groupBy("child_table", "child_column", "_ref").agg(F.count(F.lit(1)).alias("_rows"))
-    parents = parent_keys.select(F.col("_ref")).distinct().withColumn("_found", F.lit(True))
-    joined = pairs.join(parents, "_ref", "left")
-    orphan = F.col("_found").isNull()
-    return joined.groupBy("child_table", "child_column").agg(
-        F.lit(parent_table).alias("parent_table"),
-        F.sum("_rows").cast(LongType()).alias("child_rows"),
-        F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast(LongType()).alias("orphan_rows"),
-        F.count_if(orphan).cast(LongType()).alias("orphan_ids"),
-    )
+def _key_value(table: str, column: str) -> Column:
+    value = norm_code(column) if (table, column) in CODE_REFERENCES or table == "frequencies" else F.col(column)
+    return value.cast(StringType())
 
 
-# Every reference between ledger tables checked by orphan_references.
-REFERENCES = [
-    ("installments", "loan_id", "loans"),
-    ("payments", "loan_id", "loans"),
-    ("movements", "loan_id", "loans"),
-    ("loan_xref", "loan_id", "loans"),
-    ("delivery_responses", "object_key", "loans"),
-    ("loans", "customer_id", "customers"),
-    ("credit_lines", "customer_id", "customers"),
-    ("loans", "credit_line_id", "credit_lines"),
-    ("loans", "product_id", "products"),
-    ("loans", "frequency_id", "frequencies"),
-]
+def _tagged(df: DataFrame, table: str, refs: list[tuple[str, str]]) -> DataFrame:
+    """One scan of ``df`` giving (tag, value) rows for each of its columns in ``refs``."""
+    pairs = [F.struct(F.lit(tag).alias("tag"), _key_value(table, column).alias("value")) for tag, column in refs]
+    return df.select(F.explode(F.array(*pairs)).alias("r")).select("r.tag", "r.value").filter(
+        F.col("value").isNotNull()
+    )
 
 
 def orphan_references(tables) -> DataFrame:
     """One row per reference: child rows with a value, orphan rows and orphan values.
 
-    References to the same parent share one join with it. Frequencies are
-    matched trimmed and case-insensitively.
+    Each table is scanned once: child values of all its references are
+    tagged and reduced to distinct (reference, value) pairs with row counts
+    (partial aggregation, so a value repeated across much of a table is one
+    row before it moves), then a single join against the tagged parent keys
+    finds the orphans.
     """
-    parents = {
-        "loans": tables.loans.select(F.col("loan_id").cast(StringType()).alias("_ref")),
-        "customers": tables.customers.select(F.col("customer_id").cast(StringType()).alias("_ref")),
-        "credit_lines": tables.credit_lines.select(F.col("credit_line_id").cast(StringType()).alias("_ref")),
-        "products": tables.products.select(F.col("product_id").cast(StringType()).alias("_ref")),
-        "frequencies": tables.frequencies.select(norm_code("frequency_id").alias("_ref")),
-    }
-    children: dict[str, list[DataFrame]] = {}
-    for child_table, child_column, parent in REFERENCES:
-        value = norm_code(child_column) if parent == "frequencies" else None
-        children.setdefault(parent, []).append(
-            _refs(getattr(tables, child_table), child_table, child_column, value)
-        )
-    results = []
-    for parent, refs in children.items():
-        union = refs[0]
-        for r in refs[1:]:
-            union = union.unionByName(r)
-        results.append(_check(union, parents[parent], parent))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select("child_table", "child_column", "parent_table", "child_rows", "orphan_rows", "orphan_ids")
+    by_child: dict[str, list[tuple[str, str]]] = {}
+    by_parent: dict[str, set[str]] = {}
+    for child, column, parent, key in REFERENCES:
+        by_child.setdefault(child, []).append((f"{child}.{column}>{parent}", column))
+        by_parent.setdefault(parent, set()).add(key)
+    children = [_tagged(getattr(tables, child), child, refs) for child, refs in by_child.items()]
+    parents = [
+        _tagged(getattr(tables, parent), parent, [(f"{parent}.{key}", key) for key in sorted(keys)])
+        for parent, keys in by_parent.items()
+    ]
+    pairs = reduce(DataFrame.unionByName, children).groupBy("tag", "value").agg(F.count(F.lit(1)).alias("_rows"))
+    pairs = pairs.withColumn("_parent", F.element_at(F.split(F.col("tag"), ">"), 2))
+    parent_keys = (
+        reduce(DataFrame.unionByName, parents)
+        .select(F.element_at(F.split(F.col("tag"), "[.]"), 1).alias("_parent"), "value")
+        .distinct()
+        .withColumn("_found", F.lit(True))
+    )
+    joined = pairs.join(parent_keys, ["_parent", "value"], "left")
+    orphan = F.col("_found").isNull()
+    counts = joined.groupBy("tag").agg(
+        F.sum("_rows").cast(LongType()).alias("child_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).cast(LongType()).alias("orphan_rows"),
+        F.count_if(orphan).cast(LongType()).alias("orphan_ids"),
+    )
+    every = F.array(
+        *[
+            F.struct(
+                F.lit(f"{child}.{column}>{parent}").alias("tag"),
+                F.lit(child).alias("child_table"),
+                F.lit(column).alias("child_column"),
+                F.lit(parent).alias("parent_table"),
+            )
+            for child, column, parent, _ in REFERENCES
+        ]
+    )
+    spark = tables.loans.sparkSession
+    names = spark.range(1).select(F.explode(every).alias("r")).select("r.*")
+    out = names.join(F.broadcast(counts), "tag", "left")
+    return out.select(
+        "child_table",
+        "child_column",
+        "parent_table",
+        F.coalesce(F.col("child_rows"), F.lit(0)).cast(LongType()).alias("child_rows"),
+        F.coalesce(F.col("orphan_rows"), F.lit(0)).cast(LongType()).alias("orphan_rows"),
+        F.coalesce(F.col("orphan_ids"), F.lit(0)).cast(LongType()).alias("orphan_ids"),
+    )
 
 
 def normalised_identity(c: str | Column) -> Column:

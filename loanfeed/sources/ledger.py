@@ -23,20 +23,25 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 class Ledger:
     """Lazy access to the tables stored as ``<root>/<table>.parquet``.
 
-    Every access returns a fresh DataFrame over the files, conformed to the
-    declared schema; nothing is read until an action runs.
+    Each table is a DataFrame over the files, conformed to the declared
+    schema; nothing is read until an action runs. A ledger object stands for
+    one snapshot of the files: build a new one to see files added later.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
-        return conform(df, name) if name in SCHEMAS else df
+        """The table as a lazy DataFrame; files are listed and the schema read once per ledger."""
+        if name not in self._frames:
+            df = self.spark.read.parquet(self.path(name))
+            self._frames[name] = conform(df, name) if name in SCHEMAS else df
+        return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
