@@ -332,8 +332,10 @@ def audit_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_records(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
+    """Builds an audit entry per feed reply and appends them to a fresh audit table; returns the table."""
     responses = delivery.at_endpoint(Ledger(spark, root).delivery_responses, delivery.FEED_ENDPOINT)
-    return delivery.audit_records(responses, now or dt.datetime.now())
+    entries = delivery.audit_records(responses, now or dt.datetime.now())
+    return delivery.append_audit(entries, scratch_path(spark, "audit"))
 
 
 def delivery_status_breakdown(spark: SparkSession, root: str) -> DataFrame:

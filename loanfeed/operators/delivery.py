@@ -112,6 +112,12 @@ def audit_records(
     )
 
 
+def append_audit(audit: DataFrame, path: str) -> DataFrame:
+    """Appends audit entries to the audit table at ``path``; returns the table."""
+    audit.write.mode("append").parquet(path)
+    return audit.sparkSession.read.parquet(path)
+
+
 def delivery_status_breakdown(responses: DataFrame) -> DataFrame:
     """Replies per endpoint, status code and reason, with loans, ok replies and mean latency."""
     return (
