@@ -54,23 +54,39 @@ def approx_changed_loans_per_day(movements: DataFrame, rsd: float = 0.01) -> Dat
     )
 
 
-def poll_window(movements: DataFrame, as_of: dt.date, cursor: int = 0, high_water: int | None = None) -> DataFrame:
-    """Movements of the business date with ``cursor < movement_id <= high_water``.
-
-    Without a high-water mark every movement of the date above the cursor is
-    in the window. Filters are on bare columns so they reach the scan (and
-    prune partitions when the log is partitioned by ``op_date``).
+def poll_window(
+    movements: DataFrame,
+    as_of: dt.date,
+    cursor: int = 0,
+    high_water: int | None = None,
+    same_day_only: bool = True,
+) -> DataFrame:
+    """Movements with ``cursor < movement_id <= high_water``, of the business date only by default.
+
+    Without a high-water mark every movement above the cursor is in the
+    window. With ``same_day_only`` a movement recorded after its operation
+    date has passed is never seen, as a same-day poll behaves; turn it off to
+    pick up late postings. Filters are on bare columns so they reach the scan
+    (and prune partitions when the log is partitioned by ``op_date``).
     """
-    cond = (F.col("op_date") == as_date(as_of)) & (F.col("movement_id") > F.lit(cursor))
+    cond = F.col("movement_id") > F.lit(cursor)
+    if same_day_only:
+        cond = cond & (F.col("op_date") == as_date(as_of))
     if high_water is not None:
         cond = cond & (F.col("movement_id") <= F.lit(high_water))
     return movements.filter(cond)
 
 
-def changed_loans(movements: DataFrame, as_of: dt.date, cursor: int = 0, high_water: int | None = None) -> DataFrame:
+def changed_loans(
+    movements: DataFrame,
+    as_of: dt.date,
+    cursor: int = 0,
+    high_water: int | None = None,
+    same_day_only: bool = True,
+) -> DataFrame:
     """Distinct loans with a movement in the poll window, whatever their status."""
     return (
-        poll_window(movements, as_of, cursor, high_water)
+        poll_window(movements, as_of, cursor, high_water, same_day_only)
         .groupBy("loan_id")
         .agg(F.count(F.lit(1)).alias("movements"), F.max("movement_id").alias("last_movement_id"))
     )
