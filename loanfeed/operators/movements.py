@@ -139,11 +139,13 @@ def loan_running_balance(movements: DataFrame, split_rows: int = 1_000_000) -> D
     1. loans with more than ``split_rows`` movements are found (at most
        ``rows / split_rows`` of them, so that list is broadcast) and their
        movements cut into id ranges of about ``split_rows`` rows;
-    2. per (loan, range) totals are prefix-summed over the ranges;
+    2. per (loan, range) totals of hot loans are prefix-summed over the
+       ranges (a table of at most ``rows / split_rows`` rows, broadcast);
     3. a window per (loan, range) adds the running sum within the range to
        the offset of the ranges before it.
 
-    Loans below the threshold keep one range and behave as a plain window.
+    Loans below the threshold keep one range and behave as a plain window;
+    the movement log itself is shuffled once, for that window.
     """
     m = movements.select(
         "movement_id",
@@ -168,8 +170,12 @@ def loan_running_balance(movements: DataFrame, split_rows: int = 1_000_000) -> D
         "_chunk",
         F.coalesce(F.floor((F.col("movement_id") - F.col("_lo")) / F.col("_width")), F.lit(0)).cast(LongType()),
     )
-    totals = chunked.groupBy("loan_id", "_chunk").agg(
-        F.sum("signed").alias("_sum"), F.count(F.lit(1)).alias("_cnt")
+    # Only hot loans have ranges before their own, so only they need offsets; there are at most
+    # rows / split_rows (loan, range) pairs, which makes the offset table safe to broadcast.
+    totals = (
+        chunked.filter(F.col("_width").isNotNull())
+        .groupBy("loan_id", "_chunk")
+        .agg(F.sum("signed").alias("_sum"), F.count(F.lit(1)).alias("_cnt"))
     )
     before = Window.partitionBy("loan_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -179,14 +185,14 @@ def loan_running_balance(movements: DataFrame, split_rows: int = 1_000_000) -> D
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_cnt_before"),
     )
     within = Window.partitionBy("loan_id", "_chunk").orderBy("movement_id")
-    running = Window.partitionBy("loan_id", "_chunk").orderBy("movement_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    joined = chunked.join(offsets, ["loan_id", "_chunk"])
+    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = chunked.join(F.broadcast(offsets), ["loan_id", "_chunk"], "left")
+    sum_before = F.coalesce(F.col("_sum_before"), F.lit(0))
+    cnt_before = F.coalesce(F.col("_cnt_before"), F.lit(0))
     return joined.select(
         "movement_id",
         "loan_id",
         "op_date",
-        (F.row_number().over(within) + F.col("_cnt_before")).cast(LongType()).alias("movement_seq"),
-        (F.sum("signed").over(running) + F.col("_sum_before")).cast(RUNNING).alias("running_balance"),
+        (F.row_number().over(within) + cnt_before).cast(LongType()).alias("movement_seq"),
+        (F.sum("signed").over(running) + sum_before).cast(RUNNING).alias("running_balance"),
     )
