@@ -106,3 +106,8 @@ def decimal_literal(value) -> Column:
 def from_cents(cents: str | Column) -> Column:
     """Cents back to an exact two-decimal amount."""
     return col(cents).cast(DecimalType(20, 0)) * decimal_literal(CENT)
+
+
+def timestamp_ntz_literal(value: dt.datetime) -> Column:
+    """A timestamp without time zone, independent of the session and machine time zones."""
+    return F.to_timestamp_ntz(F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))

@@ -11,9 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, TimestampNTZType
+from pyspark.sql.types import DateType, IntegerType, LongType
 
-from loanfeed.functions.columns import seconds_between
+from loanfeed.functions.columns import seconds_between, timestamp_ntz_literal
 
 # Placeholder endpoints of the feed and of the audit log; deployments pass their own.
 FEED_ENDPOINT = "https://feed.example.invalid/api/v1/balances"
@@ -91,7 +91,7 @@ def audit_records(
 
     Rejected replies are stamped too unless ``accepted_only_if_ok`` is set.
     """
-    stamp = F.lit(now).cast(TimestampNTZType())
+    stamp = timestamp_ntz_literal(now)
     accepted = F.when(F.col("ok"), stamp) if accepted_only_if_ok else stamp
     return responses.select(
         "run_id",

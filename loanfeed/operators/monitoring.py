@@ -65,7 +65,18 @@ def run_outcome_daily(runs: DataFrame) -> DataFrame:
 
 
 def _chunk(ts: Column, chunk_seconds: int) -> Column:
-    return F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(chunk_seconds * 1_000_000)).cast(LongType())
+    """Time chunk of a tick, from its wall-clock fields (no time zone involved).
+
+    ``chunk_seconds`` divides a day or is a whole number of days, so chunks
+    are contiguous ranges of ticks in time order.
+    """
+    day = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast(LongType())
+    if chunk_seconds % 86_400 == 0:
+        return F.floor(day / F.lit(chunk_seconds // 86_400)).cast(LongType())
+    if 86_400 % chunk_seconds != 0:
+        raise ValueError("chunk_seconds must divide a day or be a whole number of days")
+    second_of_day = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return (day * F.lit(86_400 // chunk_seconds) + F.floor(second_of_day / F.lit(chunk_seconds))).cast(LongType())
 
 
 def _tick_order() -> list[Column]:

@@ -220,8 +220,7 @@ def _text(value: str) -> Column:
 
 def generated_text(generated_at: dt.datetime) -> Column:
     """Run time as text; the clock has whole seconds, so the fraction is always zero."""
-    ts = F.lit(generated_at.replace(microsecond=0)).cast("timestamp_ntz")
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return F.lit(generated_at.strftime("%Y-%m-%d %H:%M:%S") + ".000000")
 
 
 def balance_record(report: DataFrame, generated_at: dt.datetime, options: ReportOptions = ReportOptions()) -> DataFrame:
