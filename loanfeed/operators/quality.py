@@ -125,11 +125,12 @@ def customer_identity_clusters(customers: DataFrame, max_iterations: int = 100)
 
     The links form a bipartite graph of customers and identity values (no
     pairs within a group are ever built). Labels start as the customer id and
-    the least label is propagated customer -> identity -> customer until no
-    label changes; every step is a grouped min with map-side partial
-    aggregation, so a value shared by a large share of customers is combined
-    before it is shuffled. Each round's labels are checkpointed to the shared
-    checkpoint folder to keep the plan short.
+    the least label is propagated customer -> identity -> customer, with a
+    pointer-jumping step each round, until no label changes; every step is a
+    grouped min with map-side partial aggregation, so a value shared by a
+    large share of customers is combined before it is shuffled. Each round's
+    labels are checkpointed to the shared checkpoint folder to keep the plan
+    short.
     """
     spark = customers.sparkSession
     checkpoint_root(spark)
@@ -151,16 +152,23 @@ def customer_identity_clusters(customers: DataFrame, max_iterations: int = 100)
     for _ in range(max_iterations):
         ident_label = edges.join(labels, "customer_id").groupBy("_ident").agg(F.min("_label").alias("_ilabel"))
         pulled = edges.join(ident_label, "_ident").groupBy("customer_id").agg(F.min("_ilabel").alias("_pulled"))
-        updated = labels.join(pulled, "customer_id", "left").select(
+        step = labels.join(pulled, "customer_id", "left").select(
             "customer_id",
-            F.least(F.col("_label"), F.coalesce(F.col("_pulled"), F.col("_label"))).alias("_label"),
-            (F.col("_pulled") < F.col("_label")).alias("_changed"),
+            F.col("_label").alias("_old"),
+            F.least(F.col("_label"), F.coalesce(F.col("_pulled"), F.col("_label"))).alias("_new"),
+        )
+        # Pointer jumping: a label is itself a customer, so take that customer's new label too;
+        # chains of linked records shrink geometrically instead of one link per round.
+        hop = step.select(F.col("customer_id").alias("_new"), F.col("_new").alias("_hop"))
+        updated = step.join(hop, "_new", "left").select(
+            "customer_id",
+            F.least(F.col("_new"), F.coalesce(F.col("_hop"), F.col("_new"))).alias("_label"),
+            "_old",
         )
         updated = updated.checkpoint()
-        if updated.filter(F.col("_changed")).isEmpty():
-            labels = updated.select("customer_id", "_label")
-            break
         labels = updated.select("customer_id", "_label")
+        if updated.filter(F.col("_label") < F.col("_old")).isEmpty():
+            break
     else:
         raise RuntimeError(f"identity clusters did not settle in {max_iterations} rounds")
     sizes = labels.groupBy("_label").agg(F.count(F.lit(1)).alias("cluster_size"))

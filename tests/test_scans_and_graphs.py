@@ -144,3 +144,30 @@ def test_identity_clusters_match_union_find(spark):
     df = frame(spark, "customers", rows)
     got = {r["customer_id"]: (r["cluster_id"], r["cluster_size"]) for r in quality.customer_identity_clusters(df).collect()}
     assert got == _clusters_brute(rows)
+
+
+def test_identity_clusters_settle_fast_on_a_long_chain(spark):
+    # Made-up identities: 300 records linked in one chain, alternately by tax id and national id.
+    rows = []
+    for i in range(300):
+        tax = f"t{i // 2}" if i % 2 == 0 else f"t{(i - 1) // 2}"
+        nat = f"n{(i + 1) // 2}"
+        rows.append(dict(customer_id=1000 - i, tax_id=tax, national_id=nat))
+    df = frame(spark, "customers", rows)
+    got = {r["customer_id"]: (r["cluster_id"], r["cluster_size"])
+           for r in quality.customer_identity_clusters(df, max_iterations=25).collect()}
+    assert got == _clusters_brute(rows)
+    assert set(got.values()) == {(701, 300)}
+
+
+def test_identity_clusters_on_the_customer_tables(spark):
+    from loanfeed import jobs
+    from tests.conftest import data_dir
+
+    for dataset in ("sf0.01", "odd"):
+        root = data_dir(dataset)
+        rows = [r.asDict() for r in jobs.Ledger(spark, root).customers.collect()]
+        rows = [r for r in rows if r["customer_id"] is not None]
+        got = {r["customer_id"]: (r["cluster_id"], r["cluster_size"])
+               for r in jobs.customer_identity_clusters(spark, root).collect()}
+        assert got == _clusters_brute(rows), dataset
