@@ -108,3 +108,26 @@ def test_delivered_state_merge_is_idempotent(spark, scratch):
     state.merge(responses)
     assert sorted(map(tuple, state.current().collect())) == once
     assert once == sorted(map(tuple, accepted_state(responses, FEED_ENDPOINT).collect()))
+
+
+def test_failed_keys_are_sent_again_in_the_next_run(spark, scratch):
+    from loanfeed.operators.delivery import failed_delivery_resend
+
+    led = Ledger(spark, data_dir("sf0.001"))
+    first = run_feed(spark, led, scratch, 1, FakeEndpoint(), concurrency=2)
+    failed = failed_delivery_resend(first.responses)
+    failed_keys = {r["object_key"] for r in failed.collect()}
+    assert failed_keys and all(k % 10 in (0, 1, 2) for k in failed_keys)
+    second = run_feed(spark, led, scratch, 2, FakeEndpoint(), concurrency=2, resend=failed)
+    assert {r["object_key"] for r in second.responses.collect()} == failed_keys
+
+
+def test_snapshot_load_stops_before_writing_when_a_source_is_missing(spark, scratch):
+    import pytest
+
+    from loanfeed.sources.snapshot import SourceUnreachable, load_snapshot
+
+    target = os.path.join(scratch, "snapshot")
+    with pytest.raises(SourceUnreachable):
+        load_snapshot(spark, os.path.join(scratch, "no-such-ledger"), target)
+    assert not os.path.exists(target)
