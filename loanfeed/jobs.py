@@ -16,6 +16,7 @@ from loanfeed.operators import aging, delinquency, delivery, dues, monitoring, m
 from loanfeed.plans import report as report_plan
 from loanfeed.plans import delivery as delivery_plan
 from loanfeed.plans.delivered_state import DeliveredState
+from loanfeed.plans.incremental import incremental_report
 from loanfeed.session import checkpoint_root, scratch_path
 from loanfeed.sources.ledger import Ledger, business_context as _business_context
 from loanfeed.sources.schemas import SCHEMAS
@@ -190,6 +191,18 @@ def portfolio_balance_report(spark: SparkSession, root: str, generated_at: dt.da
     return report_plan.portfolio_balance_report(c.ledger, c.as_of, when, options=c.options)
 
 
+def changed_balance_records(spark: SparkSession, root: str, generated_at: dt.datetime | None = None) -> DataFrame:
+    """Balance records of the loans one feed poll from an empty cursor delivers.
+
+    The scope is every loan with a movement on the business date up to the
+    high-water mark; scoped loans are reported whatever their status. With the
+    day-close gate closed the poll selects nothing.
+    """
+    c = _ctx(spark, root)
+    when = generated_at or dt.datetime.now()
+    return incremental_report(c.ledger, 0, when, c.options, as_of=c.as_of).records
+
+
 def _records(spark: SparkSession, root: str) -> tuple[Context, DataFrame]:
     c = _ctx(spark, root)
     recs = report_plan.portfolio_balance_report(c.ledger, c.as_of, dt.datetime.now(), options=c.options)

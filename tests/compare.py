@@ -76,3 +76,18 @@ def diff(spark_df, root: str, sql: str, limit: int = 5) -> str | None:
     only_s = [r for r in a if r not in sb][:limit]
     only_d = [r for r in b if r not in sa][:limit]
     return f"rows {len(a)} vs {len(b)}; only spark: {only_s}; only duckdb: {only_d}"
+
+
+def diff_frames(left, right, limit: int = 5) -> str | None:
+    """None when two Spark results hold the same columns and rows (in any order)."""
+    l_cols, l_rows = spark_rows(left)
+    r_cols, r_rows = spark_rows(right)
+    if l_cols != r_cols:
+        return f"columns differ: {l_cols} vs {r_cols}"
+    a, b = normalise(l_rows), normalise(r_rows)
+    if a == b:
+        return None
+    sa, sb = set(a), set(b)
+    only_l = [r for r in a if r not in sb][:limit]
+    only_r = [r for r in b if r not in sa][:limit]
+    return f"rows {len(a)} vs {len(b)}; only left: {only_l}; only right: {only_r}"
