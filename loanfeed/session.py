@@ -8,7 +8,9 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing, skew-join
 # splitting, runtime broadcast of small sides), UTC for timestamps without a
-# zone, and no web UI.
+# zone, no web UI, and streaming state in RocksDB on local disk (the delivery
+# counters keep one fingerprint per distinct reply with no watermark, which
+# must not live on the JVM heap), committed as changelogs to the checkpoint.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +19,10 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
