@@ -1,10 +1,22 @@
 """Current delivered state: per loan, the newest balance document the feed accepted.
 
-The state is an upserted table kept as numbered Parquet versions under one
-folder. Each merge reads the last committed version, folds in the accepted
-replies of runs not merged before, and writes the next version; a small
-commit log names the versions that are complete. Runs already merged are
-remembered, so replaying them leaves the state unchanged.
+Plain Parquet has no MERGE, so the state is kept as numbered versions under
+one folder, in the way of a merge-on-read table:
+
+* a *base* version holds the whole state and every run merged so far;
+* a *delta* version holds only what one merge added: per loan, the newest
+  accepted document of the runs not merged before, and those run ids.
+
+A merge writes a delta, so its cost follows the new replies, not the size
+of the state; every ``compact_every`` merges it writes a new base instead,
+folding the deltas in. A small commit log names the complete versions and
+the base each one builds on, so a merge that fails before its commit leaves
+the state as it was. Runs already merged are remembered, so replaying them
+leaves the state unchanged.
+
+Reading folds the base with the deltas after it. Base rows of loans no
+delta touched are passed through without a shuffle; only the touched loans
+are regrouped.
 """
 
 from __future__ import annotations
@@ -15,80 +27,109 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
-from loanfeed.operators.delivery import FEED_ENDPOINT, at_endpoint
+from loanfeed.operators.delivery import FEED_ENDPOINT, accepted_state, at_endpoint
 
 LOG_SCHEMA = StructType(
-    [StructField("version", LongType(), False), StructField("committed_at", TimestampNTZType(), False)]
+    [
+        StructField("version", LongType(), False),
+        StructField("base_version", LongType(), False),
+        StructField("committed_at", TimestampNTZType(), False),
+    ]
 )
 
+STATE_COLUMNS = ["object_key", "delivered_at", "run_id", "payload", "accepted_runs"]
+
+# Above this many touched loans the read joins the base by shuffle instead of
+# broadcasting the touched keys (8-byte keys; a few tens of MB per executor).
+BROADCAST_KEYS_LIMIT = 1_000_000
+
+
+def _fold(docs: DataFrame) -> DataFrame:
+    """Per loan, the newest document and the sum of accepted runs over disjoint sets of runs."""
+    per_key = docs.groupBy("object_key").agg(
+        F.max(F.struct("delivered_at", "run_id", "payload")).alias("_latest"),
+        F.sum("accepted_runs").alias("accepted_runs"),
+    )
+    return per_key.select(
+        "object_key",
+        F.col("_latest.delivered_at").alias("delivered_at"),
+        F.col("_latest.run_id").alias("run_id"),
+        F.col("_latest.payload").alias("payload"),
+        F.col("accepted_runs").cast(LongType()),
+    )
+
 
 class DeliveredState:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 8):
+        if compact_every < 1:
+            raise ValueError("compact_every must be at least 1")
         self.spark = spark
         self.path = path.rstrip("/")
+        self.compact_every = compact_every
 
-    def _version(self) -> int:
+    def _head(self) -> tuple[int, int]:
+        """(last committed version, its base version); (0, 0) before the first merge."""
         try:
             log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_commits")
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return 0
+                return 0, 0
             raise
-        v = log.agg(F.max("version")).first()[0]
-        return int(v or 0)
+        row = log.agg(F.max(F.struct("version", "base_version")).alias("h")).first()["h"]
+        return (0, 0) if row is None else (int(row["version"]), int(row["base_version"]))
+
+    def _paths(self, part: str, base: int, version: int) -> list[str]:
+        return [f"{self.path}/v={v:08d}/{part}" for v in range(base, version + 1)]
+
+    def _docs(self, base: int, version: int) -> DataFrame:
+        return self.spark.read.parquet(*self._paths("docs", base, version)).select(*STATE_COLUMNS)
+
+    def _runs(self, base: int, version: int) -> DataFrame:
+        return self.spark.read.parquet(*self._paths("runs", base, version)).select("run_id")
 
-    def _read(self, version: int, part: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/v={version:08d}/{part}")
+    def _state(self, base: int, version: int) -> DataFrame:
+        base_docs = self.spark.read.parquet(f"{self.path}/v={base:08d}/docs").select(*STATE_COLUMNS)
+        if version == base:
+            return base_docs
+        deltas = self._docs(base + 1, version)
+        touched = deltas.select("object_key").distinct()
+        if touched.count() <= BROADCAST_KEYS_LIMIT:
+            touched = F.broadcast(touched)
+        key = F.col("object_key")
+        # Null keys never match in a join, so the (single) null-key row is always regrouped.
+        untouched = base_docs.filter(key.isNotNull()).join(touched, "object_key", "left_anti")
+        base_touched = base_docs.join(touched, "object_key", "left_semi").unionByName(base_docs.filter(key.isNull()))
+        regrouped = _fold(base_touched.unionByName(deltas))
+        return untouched.unionByName(regrouped)
 
     def current(self) -> DataFrame | None:
         """The state of the last committed version, or None before the first merge."""
-        v = self._version()
-        return None if v == 0 else self._read(v, "state")
+        version, base = self._head()
+        return None if version == 0 else self._state(base, version)
 
     def merged_runs(self) -> DataFrame | None:
-        v = self._version()
-        return None if v == 0 else self._read(v, "runs")
+        version, base = self._head()
+        return None if version == 0 else self._runs(base, version)
 
     def merge(self, responses: DataFrame, feed_endpoint: str = FEED_ENDPOINT) -> int:
         """Folds accepted feed replies of new runs into the state; returns the new version."""
-        version = self._version()
+        version, base = self._head()
         accepted = at_endpoint(responses, feed_endpoint).filter(F.col("ok"))
-        prev_state = None if version == 0 else self._read(version, "state")
-        prev_runs = None if version == 0 else self._read(version, "runs")
-        if prev_runs is not None:
-            accepted = accepted.join(prev_runs, "run_id", "left_anti")
-        incoming = accepted.groupBy("object_key").agg(
-            F.max(
-                F.struct(
-                    F.col("finished_at").alias("delivered_at"),
-                    F.col("run_id").alias("run_id"),
-                    F.col("original_request").alias("payload"),
-                )
-            ).alias("_latest"),
-            F.count_distinct("run_id").alias("accepted_runs"),
-        )
-        if prev_state is not None:
-            before = prev_state.select(
-                "object_key", F.struct("delivered_at", "run_id", "payload").alias("_latest"), "accepted_runs"
-            )
-            incoming = (
-                before.unionByName(incoming)
-                .groupBy("object_key")
-                .agg(F.max("_latest").alias("_latest"), F.sum("accepted_runs").alias("accepted_runs"))
-            )
-        state = incoming.select(
-            "object_key",
-            F.col("_latest.delivered_at").alias("delivered_at"),
-            F.col("_latest.run_id").alias("run_id"),
-            F.col("_latest.payload").alias("payload"),
-            F.col("accepted_runs").cast(LongType()),
-        )
-        runs = accepted.select("run_id").distinct()
-        if prev_runs is not None:
-            runs = prev_runs.unionByName(runs).distinct()
+        known_runs = None if version == 0 else self._runs(base, version)
+        if known_runs is not None:
+            accepted = accepted.join(known_runs, "run_id", "left_anti")
+        incoming = accepted_state(accepted, feed_endpoint)
+        new_runs = accepted.select("run_id").distinct()
         nxt = version + 1
-        state.write.mode("overwrite").parquet(f"{self.path}/v={nxt:08d}/state")
+        compact = version == 0 or nxt - base >= self.compact_every
+        if compact:
+            docs = incoming if version == 0 else _fold(self._docs(base, version).unionByName(incoming))
+            runs = new_runs if known_runs is None else known_runs.unionByName(new_runs).distinct()
+            next_base = nxt
+        else:
+            docs, runs, next_base = incoming, new_runs, base
+        docs.write.mode("overwrite").parquet(f"{self.path}/v={nxt:08d}/docs")
         runs.write.mode("overwrite").parquet(f"{self.path}/v={nxt:08d}/runs")
-        commit = self.spark.createDataFrame([(nxt, dt.datetime.now())], LOG_SCHEMA)
+        commit = self.spark.createDataFrame([(nxt, next_base, dt.datetime.now())], LOG_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
         return nxt

@@ -6,10 +6,11 @@ import os
 import sys
 from decimal import Decimal as D
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from loanfeed.operators.delivery import FEED_ENDPOINT, accepted_state
+from loanfeed.operators.delivery import FEED_ENDPOINT, accepted_state, at_endpoint
 from loanfeed.plans.delivered_state import DeliveredState
 from loanfeed.plans.delivery import Outcome, deliver, to_payloads
 from loanfeed.plans.feed import run_feed
@@ -110,6 +111,31 @@ def test_delivered_state_merge_is_idempotent(spark, scratch):
     assert once == sorted(map(tuple, accepted_state(responses, FEED_ENDPOINT).collect()))
 
 
+@pytest.mark.parametrize("compact_every", [1, 3, 100])
+def test_delivered_state_merged_in_steps_matches_one_fold(spark, scratch, compact_every):
+    responses = Ledger(spark, data_dir("odd")).delivery_responses
+    runs = [r["run_id"] for r in responses.select("run_id").distinct().orderBy("run_id").collect()]
+    # Eight merges of consecutive runs; every run is merged once and some are replayed.
+    cuts = [runs[len(runs) * k // 8] for k in range(1, 8)] + [runs[-1] + 1]
+    state = DeliveredState(spark, os.path.join(scratch, f"every-{compact_every}"), compact_every=compact_every)
+    low = runs[0]
+    for step, high in enumerate(cuts):
+        batch = responses.filter((F.col("run_id") >= low) & (F.col("run_id") < high))
+        version = state.merge(batch)
+        # A delta version holds only the loans of its own runs.
+        written = spark.read.parquet(os.path.join(state.path, f"v={version:08d}", "docs"))
+        if version > 1 and (version - 1) % compact_every:
+            assert written.count() == accepted_state(batch, FEED_ENDPOINT).count()
+        if step % 3 == 1:
+            state.merge(responses.filter(F.col("run_id") < high))  # replays every run merged so far
+        low = high
+    want = sorted(map(tuple, accepted_state(responses, FEED_ENDPOINT).collect()))
+    assert sorted(map(tuple, state.current().collect())) == want
+    accepted_runs = at_endpoint(responses, FEED_ENDPOINT).filter(F.col("ok") & F.col("run_id").isNotNull())
+    want_runs = sorted(r[0] for r in accepted_runs.select("run_id").distinct().collect())
+    assert sorted(r[0] for r in state.merged_runs().collect()) == want_runs
+
+
 def test_failed_keys_are_sent_again_in_the_next_run(spark, scratch):
     from loanfeed.operators.delivery import failed_delivery_resend
 
@@ -131,3 +157,21 @@ def test_snapshot_load_stops_before_writing_when_a_source_is_missing(spark, scra
     with pytest.raises(SourceUnreachable):
         load_snapshot(spark, os.path.join(scratch, "no-such-ledger"), target)
     assert not os.path.exists(target)
+
+
+def test_delivered_state_keeps_one_row_for_a_missing_key(spark, scratch):
+    responses = Ledger(spark, data_dir("sf0.001")).delivery_responses
+    feed = responses.filter(F.col("end_point") == FEED_ENDPOINT).filter(F.col("ok"))
+    first_run = feed.agg(F.min("run_id")).first()[0]
+    # Replies without a key, made up for the test: one in an early run, one in a later one.
+    one = feed.orderBy("run_id", "object_key").limit(1).withColumn("object_key", F.lit(None).cast("bigint"))
+    keyless = one.withColumn("run_id", F.lit(first_run).cast("bigint")).unionByName(
+        one.withColumn("run_id", F.lit(first_run + 10_000).cast("bigint"))
+    )
+    state = DeliveredState(spark, scratch, compact_every=100)
+    state.merge(feed.filter(F.col("run_id") == first_run).unionByName(keyless.filter(F.col("run_id") == first_run)))
+    state.merge(feed.unionByName(keyless))
+    everything = feed.unionByName(keyless)
+    got = sorted(map(tuple, state.current().collect()), key=str)
+    assert got == sorted(map(tuple, accepted_state(everything, FEED_ENDPOINT).collect()), key=str)
+    assert sum(1 for r in got if r[0] is None) <= 1
