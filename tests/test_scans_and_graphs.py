@@ -90,7 +90,7 @@ def test_quiet_period_starts_chunked_matches_sequential(spark):
     pdf["active"] = (minute >= 360) & (minute < 1381)
     pdf["prev"] = pdf.groupby("service_id")["active"].shift(1).astype("object")
     first = pdf["prev"].isna()
-    prev_active = pdf["prev"].fillna(False).astype(bool)
+    prev_active = pdf["prev"].eq(True)
     expected = set(pdf[(~pdf["active"]) & (first | prev_active)]["run_id"])
     for chunk in (86_400, 600):
         got = {r["run_id"] for r in monitoring.quiet_period_starts(runs, chunk_seconds=chunk).collect()}
