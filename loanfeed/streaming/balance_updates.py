@@ -32,18 +32,21 @@ PENDING_SCHEMA = StructType([StructField("loan_id", LongType()), StructField("ba
 
 
 def _pending_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """Loans left pending by the last batch before ``batch_id`` (empty when none)."""
+    """Loans left pending by the previous batch (empty when none).
+
+    Batch ids are consecutive and every batch writes its pending folder before
+    it completes, so only the previous batch's folder is read, however long
+    the stream has run.
+    """
+    empty = spark.createDataFrame([], PENDING_SCHEMA).select("loan_id")
+    if batch_id == 0:
+        return empty
     try:
-        kept = spark.read.schema(PENDING_SCHEMA).parquet(path)
+        return spark.read.schema(PENDING_SCHEMA).parquet(f"{path}/batch_id={batch_id - 1}").select("loan_id")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], PENDING_SCHEMA).select("loan_id")
+            return empty
         raise
-    earlier = kept.filter(F.col("batch_id") < F.lit(batch_id))
-    last = earlier.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return earlier.select("loan_id").limit(0)
-    return earlier.filter(F.col("batch_id") == F.lit(last)).select("loan_id")
 
 
 def start_balance_updates(

@@ -33,9 +33,13 @@ def test_closed_day_keeps_loans_pending_until_open(spark, scratch):
         source.table(t).write.parquet(os.path.join(root, f"{t}.parquet"))
     _params(spark, root, "S")
     movements = source.movements
-    cut = movements.approxQuantile("movement_id", [0.5], 0.0)[0]
+    first, cut = movements.approxQuantile("movement_id", [0.25, 0.5], 0.0)
     inbox = os.path.join(scratch, "inbox")
-    movements.filter(F.col("movement_id") <= cut).coalesce(1).write.parquet(os.path.join(inbox, "part001"))
+    # Two batches arrive while the day close runs; the second must carry the first one's loans.
+    movements.filter(F.col("movement_id") <= first).coalesce(1).write.parquet(os.path.join(inbox, "part001"))
+    movements.filter((F.col("movement_id") > first) & (F.col("movement_id") <= cut)).coalesce(1).write.parquet(
+        os.path.join(inbox, "part002")
+    )
     state, cp = os.path.join(scratch, "state"), os.path.join(scratch, "cp")
 
     def run():
@@ -47,8 +51,12 @@ def test_closed_day_keeps_loans_pending_until_open(spark, scratch):
 
     run()
     assert not os.path.exists(os.path.join(state, "deliveries"))
+    assert sorted(os.listdir(os.path.join(state, "pending"))) == ["batch_id=0", "batch_id=1"]
+    held = spark.read.parquet(os.path.join(state, "pending", "batch_id=1")).select("loan_id")
+    before_open = movements.filter(F.col("movement_id") <= cut).select("loan_id").distinct()
+    assert sorted(r[0] for r in held.collect()) == sorted(r[0] for r in before_open.collect())
     _params(spark, root, "N")
-    movements.filter(F.col("movement_id") > cut).coalesce(1).write.parquet(os.path.join(inbox, "part002"))
+    movements.filter(F.col("movement_id") > cut).coalesce(1).write.parquet(os.path.join(inbox, "part003"))
     run()
     run()  # nothing new: no batch, nothing sent again
     sent = delivered_responses(spark, state)
