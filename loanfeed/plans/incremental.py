@@ -20,51 +20,68 @@ from loanfeed.operators.movements import changed_loans, movement_high_water
 from loanfeed.plans.report import ReportOptions, portfolio_balance_report
 from loanfeed.sources.ledger import business_context
 
-CURSOR_SCHEMA = StructType(
-    [
-        StructField("service_id", LongType(), False),
-        StructField("key_id", LongType(), False),
-        StructField("value", LongType(), False),
-        StructField("committed_at", TimestampNTZType(), False),
-    ]
+COMMIT_SCHEMA = StructType(
+    [StructField("value", LongType(), False), StructField("committed_at", TimestampNTZType(), False)]
 )
 
 
 class CursorStore:
     """Feed cursors kept as an append-only commit log of Parquet files.
 
-    Plain Parquet has no in-place update, so each advance appends a commit
-    row and the current value is the greatest committed one (0 when none).
+    Plain Parquet has no in-place update, so each advance appends a commit row
+    under ``service_id=<s>/key_id=<k>/day=<date>``. A cursor only moves
+    forward, so the newest day folder holding a commit has the current value:
+    a read lists the key's day folders and opens only that one, however many
+    polls the log holds. A day folder left without rows by a failed write is
+    skipped, never read as 0.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(CURSOR_SCHEMA).parquet(self.path)
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+    def _key_path(self, service_id: int, key_id: int) -> str:
+        return f"{self.path}/service_id={int(service_id)}/key_id={int(key_id)}"
+
+    def _days(self, service_id: int, key_id: int) -> list[str]:
+        """The key's day folder names, oldest first."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self._key_path(service_id, key_id))
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()]
+        return sorted(n for n in names if n.startswith("day="))
+
+    def _latest(self, service_id: int, key_id: int) -> tuple[int, str | None]:
+        """(current value, newest day folder with a commit); (0, None) before the first commit."""
+        for day in reversed(self._days(service_id, key_id)):
+            folder = f"{self._key_path(service_id, key_id)}/{day}"
+            try:
+                value = self.spark.read.schema(COMMIT_SCHEMA).parquet(folder).agg(F.max("value")).first()[0]
+            except Exception as exc:
+                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                    continue
+                raise
+            if value is not None:
+                return int(value), day
+        return 0, None
 
     def read(self, service_id: int = 1, key_id: int = 1) -> int:
-        log = self._log()
-        if log is None:
-            return 0
-        row = log.filter((F.col("service_id") == service_id) & (F.col("key_id") == key_id)).agg(
-            F.coalesce(F.max("value"), F.lit(0)).alias("v")
-        ).first()
-        return int(row["v"])
+        return self._latest(service_id, key_id)[0]
 
     def advance(self, high_water: int | None, service_id: int = 1, key_id: int = 1) -> int:
         """Stores ``high_water`` if it moves the cursor forward; returns the cursor."""
-        current = self.read(service_id, key_id)
+        current, newest = self._latest(service_id, key_id)
         if high_water is None or high_water <= current:
             return current
-        row = [(service_id, key_id, int(high_water), dt.datetime.now())]
-        self.spark.createDataFrame(row, CURSOR_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        now = dt.datetime.now()
+        day = f"day={now.date().isoformat()}"
+        # A clock set back must not file the commit before the newest one.
+        day = max(day, newest) if newest else day
+        row = [(int(high_water), now)]
+        target = f"{self._key_path(service_id, key_id)}/{day}"
+        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(target)
         return int(high_water)
 
 

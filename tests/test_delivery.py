@@ -84,6 +84,30 @@ def test_feed_run_moves_cursor_once_and_second_poll_is_empty(spark, scratch):
     assert CursorStore(spark, os.path.join(scratch, "cursor")).read() == cursor
 
 
+def test_cursor_keys_move_forward_independently(spark, scratch):
+    from loanfeed.plans.incremental import COMMIT_SCHEMA
+
+    path = os.path.join(scratch, "cursor")
+    store = CursorStore(spark, path)
+    assert store.read() == 0
+    assert store.advance(10) == 10
+    assert store.advance(5) == 10 and store.advance(None) == 10
+    assert store.advance(7, key_id=2) == 7
+    assert store.read() == 10 and store.read(key_id=2) == 7
+    key_folder = os.path.join(path, "service_id=1", "key_id=1")
+    # A write that failed after making its day folder leaves no rows; it is skipped.
+    os.makedirs(os.path.join(key_folder, "day=2999-01-01", "_temporary"))
+    assert store.read() == 10
+    # A commit filed under a later day (a clock set back since) stays the newest.
+    spark.createDataFrame([(20, dt.datetime(2999, 1, 2))], COMMIT_SCHEMA).write.parquet(
+        os.path.join(key_folder, "day=2999-01-02")
+    )
+    assert store.read() == 20
+    assert store.advance(25) == 25 and store.read() == 25
+    assert sorted(os.listdir(key_folder))[-1] == "day=2999-01-02"
+    assert store.read(key_id=2) == 7
+
+
 def test_cursor_window_selects_loans_and_high_water(spark):
     from loanfeed.operators.movements import changed_loans, movement_high_water
 
