@@ -11,7 +11,8 @@ A merge writes a delta, so its cost follows the new replies, not the size
 of the state; every ``compact_every`` merges it writes a new base instead,
 folding the deltas in. A small commit log names the complete versions and
 the base each one builds on, so a merge that fails before its commit leaves
-the state as it was. Runs already merged are remembered, so replaying them
+the state as it was; commits are filed under their base, so finding the
+head opens only the newest base's few commit files. Runs already merged are remembered, so replaying them
 leaves the state unchanged.
 
 Reading folds the base with the deltas after it. Base rows of loans no
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from loanfeed.operators.delivery import FEED_ENDPOINT, accepted_state, at_endpoint
+from loanfeed.session import child_folders
 
 LOG_SCHEMA = StructType(
     [
@@ -69,14 +71,18 @@ class DeliveredState:
 
     def _head(self) -> tuple[int, int]:
         """(last committed version, its base version); (0, 0) before the first merge."""
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/_commits")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return 0, 0
-            raise
-        row = log.agg(F.max(F.struct("version", "base_version")).alias("h")).first()["h"]
-        return (0, 0) if row is None else (int(row["version"]), int(row["base_version"]))
+        commits = f"{self.path}/_commits"
+        for folder in reversed(child_folders(self.spark, commits, "base=")):
+            try:
+                log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{commits}/{folder}")
+            except Exception as exc:
+                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                    continue
+                raise
+            row = log.agg(F.max(F.struct("version", "base_version")).alias("h")).first()["h"]
+            if row is not None:
+                return int(row["version"]), int(row["base_version"])
+        return 0, 0
 
     def _paths(self, part: str, base: int, version: int) -> list[str]:
         return [f"{self.path}/v={v:08d}/{part}" for v in range(base, version + 1)]
@@ -131,5 +137,5 @@ class DeliveredState:
         docs.write.mode("overwrite").parquet(f"{self.path}/v={nxt:08d}/docs")
         runs.write.mode("overwrite").parquet(f"{self.path}/v={nxt:08d}/runs")
         commit = self.spark.createDataFrame([(nxt, next_base, dt.datetime.now())], LOG_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
+        commit.coalesce(1).write.mode("append").parquet(f"{self.path}/_commits/base={next_base:08d}")
         return nxt

@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZTyp
 
 from loanfeed.operators.movements import changed_loans, movement_high_water
 from loanfeed.plans.report import ReportOptions, portfolio_balance_report
+from loanfeed.session import child_folders
 from loanfeed.sources.ledger import business_context
 
 COMMIT_SCHEMA = StructType(
@@ -45,13 +46,7 @@ class CursorStore:
 
     def _days(self, service_id: int, key_id: int) -> list[str]:
         """The key's day folder names, oldest first."""
-        jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(self._key_path(service_id, key_id))
-        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(folder):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()]
-        return sorted(n for n in names if n.startswith("day="))
+        return child_folders(self.spark, self._key_path(service_id, key_id), "day=")
 
     def _latest(self, service_id: int, key_id: int) -> tuple[int, str | None]:
         """(current value, newest day folder with a commit); (0, None) before the first commit."""

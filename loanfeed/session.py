@@ -68,3 +68,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/loanfeed/{purpose}/{uuid.uuid4().hex}"
+
+
+def child_folders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names of the sub-folders of ``path`` starting with ``prefix``, sorted; [] if it is absent.
+
+    Listing one folder on the shared file system, without opening any file.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()]
+    return sorted(n for n in names if n.startswith(prefix))

@@ -155,6 +155,11 @@ def test_delivered_state_merged_in_steps_matches_one_fold(spark, scratch, compac
         low = high
     want = sorted(map(tuple, accepted_state(responses, FEED_ENDPOINT).collect()))
     assert sorted(map(tuple, state.current().collect())) == want
+    # Commits are filed under their base, so no commit folder outgrows one compaction cycle.
+    commits = os.path.join(state.path, "_commits")
+    for folder in os.listdir(commits):
+        files = [f for f in os.listdir(os.path.join(commits, folder)) if f.endswith(".parquet")]
+        assert 1 <= len(files) <= compact_every
     accepted_runs = at_endpoint(responses, FEED_ENDPOINT).filter(F.col("ok") & F.col("run_id").isNotNull())
     want_runs = sorted(r[0] for r in accepted_runs.select("run_id").distinct().collect())
     assert sorted(r[0] for r in state.merged_runs().collect()) == want_runs
