@@ -82,3 +82,10 @@ def child_folders(spark: SparkSession, path: str, prefix: str = "") -> list[str]
         return []
     names = [st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()]
     return sorted(n for n in names if n.startswith(prefix))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the shared file system."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target))

@@ -22,6 +22,9 @@ from pyspark.sql.streaming import StreamingQuery
 from loanfeed.operators.delivery import FEED_ENDPOINT, RESPONSE_COLUMNS
 from loanfeed.streaming.sink import UpdateLog
 
+# Batches between snapshots of a counter table (see ``UpdateLog``).
+SNAPSHOT_EVERY = 100
+
 
 def movement_counts(movements: DataFrame) -> DataFrame:
     return movements.groupBy("op_date").agg(
@@ -61,8 +64,10 @@ def start_movement_activity(
     """Starts the two queries keeping per-date movement counts and distinct loans."""
     trigger = trigger or {"availableNow": True}
     out, cp = out_path.rstrip("/"), checkpoint_path.rstrip("/")
-    q1 = _start(movement_counts(movements), UpdateLog(f"{out}/counts"), f"{cp}/counts", trigger, None)
-    q2 = _start(movement_loans(movements), UpdateLog(f"{out}/loans"), f"{cp}/loans", trigger, None)
+    counts = UpdateLog(f"{out}/counts", ["op_date"], SNAPSHOT_EVERY)
+    loans = UpdateLog(f"{out}/loans", ["op_date"], SNAPSHOT_EVERY)
+    q1 = _start(movement_counts(movements), counts, f"{cp}/counts", trigger, None)
+    q2 = _start(movement_loans(movements), loans, f"{cp}/loans", trigger, None)
     return StreamRun([q1, q2], out)
 
 
@@ -102,7 +107,8 @@ def start_delivery_summary(
     trigger: dict | None = None,
 ) -> StreamRun:
     trigger = trigger or {"availableNow": True}
-    q = _start(delivery_progress(responses, feed_endpoint), UpdateLog(out_path), checkpoint_path, trigger, None)
+    log = UpdateLog(out_path, ["run_id"], SNAPSHOT_EVERY)
+    q = _start(delivery_progress(responses, feed_endpoint), log, checkpoint_path, trigger, None)
     return StreamRun([q], out_path)
 
 

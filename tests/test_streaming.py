@@ -1,6 +1,7 @@
 """Streams fed in several files and restarted midway end with the batch result."""
 
 import os
+import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -86,3 +87,26 @@ def test_failure_alerts_stream_equals_batch(spark, scratch):
     alerts.start_failure_alerts(_stream(spark, inbox, "service_runs"), out, cp).await_all()
     batch = jobs.failure_alerts(spark, data_dir("sf0.01"))
     assert _rows(alerts.alerts_table(spark, out)) == _rows(batch)
+
+
+def test_update_log_snapshots_give_the_same_table(spark, scratch):
+    from loanfeed.streaming.sink import UpdateLog
+
+    # Made-up counter updates: each batch changes a random set of keys (batch 4 changes none).
+    rnd = random.Random(3)
+    plain = UpdateLog(os.path.join(scratch, "plain"))
+    snapped = UpdateLog(os.path.join(scratch, "snapped"), ["k"], compact_every=3)
+    newest = {}
+    for b in range(11):
+        rows = [] if b == 4 else [(k, b * 100 + k) for k in range(6) if rnd.random() < 0.5]
+        newest.update({k: v for k, v in rows})
+        df = spark.createDataFrame(rows, "k INT, v BIGINT")
+        plain.writer()(df, b)
+        snapped.writer()(df, b)
+        if b == 5:
+            snapped.writer()(df, b)  # a replayed batch rewrites its own snapshot
+    snaps = sorted(os.listdir(os.path.join(snapped.path, "_snapshots")))
+    assert snaps == ["snapshot=2", "snapshot=5", "snapshot=8"]
+    got = sorted(map(tuple, snapped.latest(spark, ["k"]).collect()))
+    assert got == sorted(map(tuple, plain.latest(spark, ["k"]).collect()))
+    assert got == sorted(newest.items())
