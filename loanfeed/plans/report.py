@@ -13,7 +13,9 @@ Plan shape (one scan of each ledger table):
 
 When a narrow scope is given (one customer, one loan, the loans changed since
 the last poll) the installment and payment scans are semi-joined to it before
-aggregating; a small scope is broadcast by adaptive execution at run time.
+aggregating. The scope is counted first and broadcast when it has at most
+``SCOPE_BROADCAST_LIMIT`` loans, so the big scans are filtered map-side;
+a larger scope is joined by shuffle.
 """
 
 from __future__ import annotations
@@ -42,6 +44,10 @@ from loanfeed.operators.profile import loan_profile_wide
 from loanfeed.sources.schemas import MONEY
 
 
+# Largest scope (in loans) broadcast to the scans; 8-byte keys, tens of MB per executor.
+SCOPE_BROADCAST_LIMIT = 1_000_000
+
+
 @dataclass(frozen=True)
 class ReportOptions:
     """Knobs of the balance report; defaults reproduce the ledger's own report."""
@@ -169,6 +175,10 @@ def balance_report(
         loans = open_loans(loans)
     else:
         keys = scope.select("loan_id").distinct()
+        # A poll's scope is usually small: counted first, it is broadcast to the
+        # installment and payment scans so they are filtered before any shuffle.
+        if keys.count() <= SCOPE_BROADCAST_LIMIT:
+            keys = F.broadcast(keys)
         loans = loans.join(keys, "loan_id", "left_semi")
         installments = installments.join(keys, "loan_id", "left_semi")
         payments = payments.join(keys, "loan_id", "left_semi")

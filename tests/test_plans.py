@@ -79,3 +79,14 @@ def test_delivered_state_read_passes_untouched_loans_without_a_shuffle(spark, sc
     anti = plan[plan.index("LeftAnti"):]
     base_branch = anti[: anti.index("BroadcastExchange")]
     assert "Exchange hashpartitioning" not in base_branch
+
+
+def test_poll_scope_filters_installments_before_the_shuffle(spark):
+    df = jobs.changed_balance_records(spark, data_dir("sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "installments" in line)
+    # Walking up from the installment scan, the broadcast semi join comes before any exchange.
+    above = [line for line in reversed(lines[:scan]) if "Exchange" in line or "LeftSemi" in line]
+    nearest = next(line for line in above if "BroadcastHashJoin" in line or "Exchange hashpartitioning" in line)
+    assert "LeftSemi" in nearest and "BroadcastHashJoin" in nearest
