@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType
 
-from loanfeed.functions.columns import as_date, is_open_loan, norm_code, sum_parts
-from loanfeed.session import checkpoint_root
+from loanfeed.functions.columns import as_date, col, is_open_loan, norm_code, sum_parts
+from loanfeed.functions.graph import connected_components
 
 
 # Every reference between ledger tables checked by orphan_references:
@@ -103,8 +103,8 @@ def orphan_references(tables) -> DataFrame:
 
 
 def normalised_identity(c: str | Column) -> Column:
-    """Identity value trimmed and upper-cased; empty becomes null and links nothing."""
-    v = norm_code(c)
+    """Identity value without surrounding white space of any kind, upper-cased; empty becomes null and links nothing."""
+    v = F.upper(F.regexp_replace(col(c), r"(?U)^\s+|\s+$", ""))
     return F.when(v != F.lit(""), v)
 
 
@@ -120,62 +120,29 @@ def customer_identity_conflicts(customers: DataFrame) -> DataFrame:
     return per_tax.filter(F.col("customers") > 1)
 
 
-def customer_identity_clusters(customers: DataFrame, max_iterations: int = 100) -> DataFrame:
+def customer_identity_clusters(customers: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Connected components of customers linked by a shared tax id or national id.
 
-    The links form a bipartite graph of customers and identity values (no
-    pairs within a group are ever built). Labels start as the customer id and
-    the least label is propagated customer -> identity -> customer, with a
-    pointer-jumping step each round, until no label changes; every step is a
-    grouped min with map-side partial aggregation, so a value shared by a
-    large share of customers is combined before it is shuffled. Each round's
-    labels are checkpointed to the shared checkpoint folder to keep the plan
-    short.
+    Each identity value links its customers to the least of them, so no pairs
+    within a group are built and a value shared by a large share of customers
+    is folded before it is shuffled.
     """
-    spark = customers.sparkSession
-    checkpoint_root(spark)
-    edges = (
-        customers.select(
-            "customer_id",
-            F.explode(
-                F.array(
-                    F.concat(F.lit("T:"), normalised_identity("tax_id")),
-                    F.concat(F.lit("N:"), normalised_identity("national_id")),
-                )
-            ).alias("_ident"),
-        )
-        .filter(F.col("_ident").isNotNull())
-        .distinct()
-        .checkpoint()
+    values = F.array(
+        F.concat(F.lit("T:"), normalised_identity("tax_id")), F.concat(F.lit("N:"), normalised_identity("national_id"))
+    )
+    held = customers.select("customer_id", F.explode(values).alias("value")).filter(
+        F.col("customer_id").isNotNull() & F.col("value").isNotNull()
     )
-    labels = customers.select("customer_id").distinct().withColumn("_label", F.col("customer_id")).checkpoint()
-    for _ in range(max_iterations):
-        ident_label = edges.join(labels, "customer_id").groupBy("_ident").agg(F.min("_label").alias("_ilabel"))
-        pulled = edges.join(ident_label, "_ident").groupBy("customer_id").agg(F.min("_ilabel").alias("_pulled"))
-        step = labels.join(pulled, "customer_id", "left").select(
-            "customer_id",
-            F.col("_label").alias("_old"),
-            F.least(F.col("_label"), F.coalesce(F.col("_pulled"), F.col("_label"))).alias("_new"),
-        )
-        # Pointer jumping: a label is itself a customer, so take that customer's new label too;
-        # chains of linked records shrink geometrically instead of one link per round.
-        hop = step.select(F.col("customer_id").alias("_new"), F.col("_new").alias("_hop"))
-        updated = step.join(hop, "_new", "left").select(
-            "customer_id",
-            F.least(F.col("_new"), F.coalesce(F.col("_hop"), F.col("_new"))).alias("_label"),
-            "_old",
-        )
-        updated = updated.checkpoint()
-        labels = updated.select("customer_id", "_label")
-        if updated.filter(F.col("_label") < F.col("_old")).isEmpty():
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not settle in {max_iterations} rounds")
-    sizes = labels.groupBy("_label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    clusters = labels.join(sizes, "_label").select(
-        "customer_id", F.col("_label").alias("cluster_id"), "cluster_size"
+    shared = held.groupBy("value").agg(F.min("customer_id").alias("a"), F.max("customer_id").alias("b")).filter("a < b")
+    links = held.join(shared.select("value", "a"), "value").select("a", F.col("customer_id").alias("b"))
+    groups = connected_components(customers.sparkSession, links, max_rounds)
+    everyone = customers.select("customer_id").filter(F.col("customer_id").isNotNull())
+    labels = everyone.distinct().join(groups.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+    labels = labels.withColumn("component", F.coalesce("component", "customer_id"))
+    clusters = labels.groupBy("component").agg(
+        F.min("customer_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")
     )
-    return customers.select("customer_id").filter(F.col("customer_id").isNotNull()).join(clusters, "customer_id")
+    return everyone.join(labels, "customer_id").join(clusters, "component").select("customer_id", "cluster_id", "cluster_size")
 
 
 # Reasons an open loan gets no balance record, in the order they are tested.

@@ -1,10 +1,12 @@
 """Skew-split scans and the identity graph against brute-force versions built in Python."""
 
 import datetime as dt
+import math
 import random
 from decimal import Decimal as D
 
 import pandas as pd
+import pytest
 
 from loanfeed.operators import monitoring, movements, quality
 from tests.builders import frame
@@ -146,18 +148,25 @@ def test_identity_clusters_match_union_find(spark):
     assert got == _clusters_brute(rows)
 
 
-def test_identity_clusters_settle_fast_on_a_long_chain(spark):
-    # Made-up identities: 300 records linked in one chain, alternately by tax id and national id.
-    rows = []
-    for i in range(300):
-        tax = f"t{i // 2}" if i % 2 == 0 else f"t{(i - 1) // 2}"
-        nat = f"n{(i + 1) // 2}"
-        rows.append(dict(customer_id=1000 - i, tax_id=tax, national_id=nat))
+@pytest.mark.parametrize("n", [1_000, 10_000])
+def test_identity_clusters_of_a_long_chain_with_shuffled_ids(spark, n):
+    # Made-up identities: one chain of records, linked alternately by tax id and national id.
+    ids = list(range(n))
+    random.Random(n).shuffle(ids)
+    rows = [dict(customer_id=ids[i], tax_id=f"t{i // 2}", national_id=f"n{(i + 1) // 2}") for i in range(n)]
     df = frame(spark, "customers", rows)
-    got = {r["customer_id"]: (r["cluster_id"], r["cluster_size"])
-           for r in quality.customer_identity_clusters(df, max_iterations=25).collect()}
-    assert got == _clusters_brute(rows)
-    assert set(got.values()) == {(701, 300)}
+    clusters = quality.customer_identity_clusters(df, max_rounds=round(1.5 * math.log2(n)))
+    assert {(r["cluster_id"], r["cluster_size"]) for r in clusters.collect()} == {(0, n)}
+
+
+def test_white_space_around_identities_does_not_matter(spark):
+    # Made-up identities with a tab, a no-break space and line ends around them.
+    rows = [dict(customer_id=1, tax_id="\tabc"), dict(customer_id=2, tax_id="ABC\r\n"), dict(customer_id=3, tax_id="\u00a0abc "),
+            dict(customer_id=4, tax_id="a bc")]
+    df = frame(spark, "customers", rows)
+    conflicts = quality.customer_identity_conflicts(df).collect()
+    assert [(r["tax_id"], r["customers"], r["customer_ids"]) for r in conflicts] == [("ABC", 3, [1, 2, 3])]
+    assert {r["customer_id"]: r["cluster_id"] for r in quality.customer_identity_clusters(df).collect()} == {1: 1, 2: 1, 3: 1, 4: 4}
 
 
 def test_identity_clusters_on_the_customer_tables(spark):
