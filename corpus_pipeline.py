@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from loanfeed.llm import language_id, personal_data, sentencepiece_codec, simhash, source_mix
+from loanfeed.llm.text_arrays import use_small_batches
 from loanfeed.session import scratch_path
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -19,6 +20,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     If no document has a language label there is nothing to learn from, and those with a letter stay.
     """
+    use_small_batches(spark)
     model = language_id.learn_languages(docs)
     return docs.where(language_id.identify(F.col("text"), model)["accepted"]).select(*COLUMNS)
 
@@ -28,6 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Rows that repeat that id stay one; a document without an id can't be told from others and stays.
     """
+    use_small_batches(spark)
     groups = simhash.near_duplicates(docs.select("doc_id", "text"), shingle_words=3, max_bits=2)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -54,6 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """SentencePiece ids of each row: `doc_id`, `source`, `n_pieces` and `piece_ids`."""
+    use_small_batches(spark)
     ids = sentencepiece_codec.encode(F.col("text"), sentencepiece_codec.read_model())
     return docs.select("doc_id", "source", ids.alias("piece_ids")).select("doc_id", "source", F.size("piece_ids").alias("n_pieces"), "piece_ids")
 

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from loanfeed.llm import (chat_format, language_id, lexicon_match, personal_data, quality_classifier, quality_rules, secret_scan,
                           sentencepiece_codec, simhash, source_mix)
+from loanfeed.llm.text_arrays import use_small_batches
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    use_small_batches(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 

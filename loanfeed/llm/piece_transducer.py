@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 MARK = "▁"
 UNKNOWN = -1  # the output of a character that no piece holds
 BEGIN = -2  # stands before the first piece of a word
-FREQUENT = 96  # symbols with a column of their own in the table of arcs
+FREQUENT = 80  # symbols with a column of their own in the table of arcs
 GROWTH = 20_000  # rows added to the table at a time
 MAX_STATES = 200_000  # the table is begun anew beyond this, which bounds its memory
 

@@ -6,8 +6,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
-WINDOW = 2_000_000  # bytes looked at together; one text may span many windows
+BATCH_ROWS = 1000
+WINDOW = 1_000_000  # bytes looked at together; one text may span many windows
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let Arrow batches hold at most `BATCH_ROWS` rows: whole texts travel in them, and some are long."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, str(BATCH_ROWS))
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
