@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal data in the texts by its kind in brackets."""
-    found = personal_data.personal_spans(docs, personal_data.learn_spans(docs), into="_spans")
+    found = personal_data.personal_spans(docs.select(*COLUMNS), personal_data.learn_spans(docs), into="_spans")
     clean = found.withColumn("text", personal_data.redact(F.col("text"), F.col("_spans")))
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
@@ -52,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """
     mixed = source_mix.mix(docs.where("doc_id IS NOT NULL"))
     copies = mixed.select("doc_id", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("_copies")).where("_copies > 0")
-    return docs.join(copies.dropDuplicates(["doc_id"]), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*COLUMNS)
+    return docs.select(*COLUMNS).join(copies.dropDuplicates(["doc_id"]), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

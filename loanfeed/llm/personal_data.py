@@ -175,7 +175,8 @@ def learn_spans(docs: DataFrame, text: str = "text") -> SpanClassifier:
 def personal_spans(docs: DataFrame, model: SpanClassifier, text: str = "text", least_score: float = 0.9, into: str = "spans") -> DataFrame:
     """Add `into`: an array of `kind`, `start`, `end` (code points, end exclusive), by kind as listed, then start.
 
-    Candidates are added from a score of `least_score`. A null text has no spans.
+    Candidates are added from a score of `least_score`. A null text has no spans. A column that already has the
+    name `into` is replaced; all others stay.
     """
     read = F.coalesce(F.col(text), F.lit(""))
     fixed = docs.withColumn(into, fixed_spans(read))
