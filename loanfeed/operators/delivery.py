@@ -19,6 +19,9 @@ from loanfeed.functions.columns import seconds_between, timestamp_ntz_literal
 FEED_ENDPOINT = "https://feed.example.invalid/api/v1/balances"
 AUDIT_ENDPOINT = "https://audit.example.invalid/api/v1/requests"
 
+# Time stamps inside JSON documents keep their microseconds.
+JSON_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 RESPONSE_COLUMNS = [
     "run_id",
     "finished_at",
@@ -44,6 +47,22 @@ def distinct_responses(responses: DataFrame, endpoint: str | None = None) -> Dat
     return df.select(*RESPONSE_COLUMNS).dropDuplicates()
 
 
+TEXT_COLUMNS = ["original_request", "text", "message"]
+
+
+def counted_responses(responses: DataFrame, endpoint: str | None = None) -> DataFrame:
+    """Replies with exact repeats dropped and without their long texts.
+
+    Counting needs no texts, so a 128-bit digest of them is taken before the
+    shuffle that finds the repeats.
+    """
+    df = responses if endpoint is None else at_endpoint(responses, endpoint)
+    parts = [x for c in TEXT_COLUMNS for x in (F.col(c), F.col(c).isNull())]
+    short = [c for c in RESPONSE_COLUMNS if c not in TEXT_COLUMNS]
+    digest = [F.xxhash64(*parts, F.lit(seed)).alias(f"_digest{seed}") for seed in (1, 2)]
+    return df.select(*short, *digest).dropDuplicates()
+
+
 def rejected_requests(responses: DataFrame, feed_endpoint: str = FEED_ENDPOINT) -> DataFrame:
     """Failed feed deliveries with status, reason, reply body and the payload sent."""
     return (
@@ -56,7 +75,7 @@ def rejected_requests(responses: DataFrame, feed_endpoint: str = FEED_ENDPOINT)
 def delivery_summary(responses: DataFrame, runs: DataFrame, feed_endpoint: str = FEED_ENDPOINT) -> DataFrame:
     """Per run: feed records processed, succeeded and failed, and seconds to the last reply."""
     per_run = (
-        distinct_responses(responses, feed_endpoint)
+        counted_responses(responses, feed_endpoint)
         .groupBy("run_id")
         .agg(
             F.count(F.lit(1)).alias("processed"),
@@ -75,7 +94,7 @@ def delivery_summary(responses: DataFrame, runs: DataFrame, feed_endpoint: str =
 def audit_summary(responses: DataFrame, audit_endpoint: str = AUDIT_ENDPOINT) -> DataFrame:
     """Per run: audit entries sent, stored and not stored."""
     per_run = (
-        distinct_responses(responses, audit_endpoint)
+        counted_responses(responses, audit_endpoint)
         .groupBy("run_id")
         .agg(F.count(F.lit(1)).alias("audit_entries"), F.count_if(~F.col("ok")).alias("not_stored"))
     )
@@ -121,7 +140,7 @@ def append_audit(audit: DataFrame, path: str) -> DataFrame:
 def delivery_status_breakdown(responses: DataFrame) -> DataFrame:
     """Replies per endpoint, status code and reason, with loans, ok replies and mean latency."""
     return (
-        distinct_responses(responses)
+        counted_responses(responses)
         .groupBy("end_point", "status_code", "reason")
         .agg(
             F.count(F.lit(1)).alias("responses"),
@@ -139,7 +158,7 @@ def failed_delivery_resend(responses: DataFrame, feed_endpoint: str = FEED_ENDPO
     (finished_at, failed) pair, so among replies tied on time a failed one
     wins; its status and reason come along in the same struct.
     """
-    distinct = distinct_responses(responses, feed_endpoint)
+    distinct = counted_responses(responses, feed_endpoint)
     latest = distinct.groupBy("object_key").agg(
         F.max(
             F.struct(
@@ -183,6 +202,34 @@ def approx_delivery_latency_percentiles(responses: DataFrame, accuracy: int = 10
     )
 
 
+def undelivered_changes(
+    movements: DataFrame, loans: DataFrame, responses: DataFrame, runs: DataFrame, feed_endpoint: str = FEED_ENDPOINT
+) -> DataFrame:
+    """Loans with movements recorded after the state that the feed last accepted for them.
+
+    An accepted reply shows the ledger as of its run's tick, or as of its own
+    end if the run isn't logged. Both sides are reduced to one row per loan or
+    to the movements' two columns before they meet.
+    """
+    ticks = runs.groupBy("run_id").agg(F.max("ts").alias("ts"))
+    accepted = at_endpoint(responses, feed_endpoint).filter(F.col("ok")).select("run_id", "object_key", "finished_at")
+    seen = accepted.groupBy("run_id", "object_key").agg(F.max("finished_at").alias("finished_at"))
+    delivered = (
+        seen.join(ticks, "run_id", "left")
+        .groupBy(F.col("object_key").alias("loan_id"))
+        .agg(F.max(F.coalesce("ts", "finished_at")).alias("delivered_as_of"))
+    )
+    state = loans.select("loan_id").join(delivered, "loan_id", "left")
+    late = movements.select("loan_id", "recorded_at").join(state, "loan_id").filter(
+        F.col("delivered_as_of").isNull() | (F.col("recorded_at") > F.col("delivered_as_of"))
+    )
+    return late.groupBy("loan_id", "delivered_as_of").agg(
+        F.count(F.lit(1)).alias("pending_movements"),
+        F.min("recorded_at").alias("oldest_pending_at"),
+        F.max("recorded_at").alias("latest_pending_at"),
+    )
+
+
 def accepted_state(responses: DataFrame, feed_endpoint: str = FEED_ENDPOINT) -> DataFrame:
     """Per loan, the newest accepted feed document and the number of runs that delivered it.
 

@@ -46,7 +46,7 @@ def movement_activity_daily(movements: DataFrame) -> DataFrame:
     )
 
 
-def approx_changed_loans_per_day(movements: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_changed_loans_per_day(movements: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Per operation date: exact movements and a HyperLogLog++ estimate of distinct loans."""
     return movements.groupBy("op_date").agg(
         F.count(F.lit(1)).alias("movements"),
@@ -162,7 +162,7 @@ def loan_running_balance(movements: DataFrame, split_rows: int = 1_000_000) -> D
             "_lo",
             F.greatest(
                 F.lit(1).cast(LongType()),
-                F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(split_rows) / F.col("_n")).cast(LongType()),
+                F.ceil((F.col("_hi") - F.col("_lo") + 1) / (F.col("_n") / F.lit(split_rows))).cast(LongType()),
             ).alias("_width"),
         )
     )

@@ -28,20 +28,40 @@ def frequency_labels(frequencies: DataFrame) -> DataFrame:
     )
 
 
+def _with_credit_line(loans: DataFrame, credit_lines: DataFrame) -> DataFrame:
+    """Adds `authorized`, `available` and `_line` (true if the line exists).
+
+    Most loans have no credit line. They get a key of their own each, so they
+    don't meet in one partition. Lines are reduced to one row per id, which
+    lets the optimizer drop the join where no line column is used.
+    """
+    key = F.coalesce(F.col("credit_line_id").cast("string"), F.concat(F.lit("none "), F.col("loan_id").cast("string")))
+    lines = (
+        credit_lines.filter(F.col("credit_line_id").isNotNull())
+        .groupBy(F.col("credit_line_id").cast("string").alias("_line_key"))
+        .agg(F.max(F.struct("authorized", "available")).alias("_limits"))
+    )
+    joined = loans.withColumn("_key", key).join(lines, F.col("_key") == F.col("_line_key"), "left")
+    return joined.withColumns(
+        {
+            "authorized": F.col("_limits.authorized"),
+            "available": F.col("_limits.available"),
+            "_line": F.col("_line_key").isNotNull(),
+        }
+    )
+
+
 def credit_limits(loans: DataFrame, credit_lines: DataFrame) -> DataFrame:
     """Per loan: whether its credit line exists, the limit and the available credit.
 
     The limit is the line's authorized amount, else the loan amount; the
     available credit is the line's, else 0 (overdrawn lines stay negative).
     """
-    lines = credit_lines.select(
-        "credit_line_id", "authorized", "available", F.lit(True).alias("_line")
-    )
-    joined = loans.select("loan_id", "credit_line_id", "amount").join(lines, "credit_line_id", "left")
+    joined = _with_credit_line(loans.select("loan_id", "credit_line_id", "amount"), credit_lines)
     return joined.select(
         "loan_id",
         "credit_line_id",
-        F.coalesce(F.col("_line"), F.lit(False)).alias("line_found"),
+        F.col("_line").alias("line_found"),
         F.coalesce(F.col("authorized"), F.col("amount")).cast(MONEY).alias("credit_limit"),
         F.coalesce(F.col("available"), F.lit(0)).cast(MONEY).alias("available_credit"),
     )
@@ -93,8 +113,7 @@ def loan_profile_wide(
         .join(freq, norm_code(loans["frequency_id"]) == freq["_frequency"], "inner")
     )
     base = loan_balances(base)
-    lines = credit_lines.select("credit_line_id", "authorized", "available")
-    joined = base.join(lines, "credit_line_id", "left")
+    joined = _with_credit_line(base, credit_lines)
     return joined.select(
         "loan_id",
         "customer_id",

@@ -3,17 +3,17 @@
 Plain Parquet has no MERGE, so the state is kept as numbered versions under
 one folder, in the way of a merge-on-read table:
 
-* a *base* version holds the whole state and every run merged so far;
+* a *base* version holds the whole state and every (loan, run) pair merged so far;
 * a *delta* version holds only what one merge added: per loan, the newest
-  accepted document of the runs not merged before, and those run ids.
+  accepted document among the replies given, and the pairs not merged before.
 
 A merge writes a delta, so its cost follows the new replies, not the size
 of the state; every ``compact_every`` merges it writes a new base instead,
 folding the deltas in. A small commit log names the complete versions and
 the base each one builds on, so a merge that fails before its commit leaves
 the state as it was; commits are filed under their base, so finding the
-head opens only the newest base's few commit files. Runs already merged are remembered, so replaying them
-leaves the state unchanged.
+head opens only the newest base's few commit files. Merged pairs of loan and run are
+remembered, so a run may arrive in parts and replaying it leaves the state unchanged.
 
 Reading folds the base with the deltas after it. Base rows of loans no
 delta touched are passed through without a shuffle; only the touched loans
@@ -91,7 +91,7 @@ class DeliveredState:
         return self.spark.read.parquet(*self._paths("docs", base, version)).select(*STATE_COLUMNS)
 
     def _runs(self, base: int, version: int) -> DataFrame:
-        return self.spark.read.parquet(*self._paths("runs", base, version)).select("run_id")
+        return self.spark.read.parquet(*self._paths("runs", base, version)).select("object_key", "run_id")
 
     def _state(self, base: int, version: int) -> DataFrame:
         base_docs = self.spark.read.parquet(f"{self.path}/v={base:08d}/docs").select(*STATE_COLUMNS)
@@ -114,18 +114,29 @@ class DeliveredState:
         return None if version == 0 else self._state(base, version)
 
     def merged_runs(self) -> DataFrame | None:
+        """Ids of the runs of which at least one accepted reply was merged."""
         version, base = self._head()
-        return None if version == 0 else self._runs(base, version)
+        return None if version == 0 else self._runs(base, version).select("run_id").distinct()
 
     def merge(self, responses: DataFrame, feed_endpoint: str = FEED_ENDPOINT) -> int:
-        """Folds accepted feed replies of new runs into the state; returns the new version."""
+        """Folds accepted feed replies into the state; returns the new version.
+
+        The newest document of a loan is the same however often replies are
+        folded in; only pairs of loan and run not merged before add to its
+        number of accepted runs.
+        """
         version, base = self._head()
         accepted = at_endpoint(responses, feed_endpoint).filter(F.col("ok"))
+        pairs = accepted.select("object_key", "run_id").distinct()
         known_runs = None if version == 0 else self._runs(base, version)
         if known_runs is not None:
-            accepted = accepted.join(known_runs, "run_id", "left_anti")
-        incoming = accepted_state(accepted, feed_endpoint)
-        new_runs = accepted.select("run_id").distinct()
+            known = known_runs.select(F.col("object_key").alias("_key"), F.col("run_id").alias("_run"))
+            same = F.col("object_key").eqNullSafe(F.col("_key")) & F.col("run_id").eqNullSafe(F.col("_run"))
+            pairs = pairs.join(known, same, "left_anti")
+        new_runs = pairs
+        fresh = pairs.groupBy(F.col("object_key").alias("_key")).agg(F.count(F.lit(1)).alias("_new"))
+        incoming = accepted_state(accepted, feed_endpoint).join(fresh, F.col("object_key").eqNullSafe(F.col("_key")), "left")
+        incoming = incoming.withColumn("accepted_runs", F.coalesce("_new", F.lit(0)).cast(LongType())).select(*STATE_COLUMNS)
         nxt = version + 1
         compact = version == 0 or nxt - base >= self.compact_every
         if compact:

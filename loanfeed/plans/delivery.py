@@ -35,7 +35,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from loanfeed.operators.delivery import AUDIT_ENDPOINT, FEED_ENDPOINT, RESPONSE_COLUMNS, audit_records
+from loanfeed.operators.delivery import AUDIT_ENDPOINT, FEED_ENDPOINT, JSON_TIMES, RESPONSE_COLUMNS, audit_records
 from loanfeed.plans.report import RECORD_COLUMNS, RECORD_KEY
 
 # The posting loop, outcome type and HTTP transport run on executors; they are
@@ -198,7 +198,7 @@ def audit_payloads(responses: DataFrame, now: dt.datetime) -> DataFrame:
     audit = audit_records(responses, now)
     return audit.select(
         F.col("object_key").cast(StringType()).alias("key"),
-        F.to_json(F.struct(*audit.columns), {"ignoreNullFields": "false"}).alias("payload"),
+        F.to_json(F.struct(*audit.columns), {"ignoreNullFields": "false", **JSON_TIMES}).alias("payload"),
     )
 
 

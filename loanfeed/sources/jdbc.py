@@ -42,9 +42,10 @@ def read_jdbc_table(
     try:
         reader = spark.read.format("jdbc").options(**options)
         if partition_column:
-            # MIN/MAX pushed down to the database as one aggregate query.
-            whole = reader.option("dbtable", table).option("pushDownAggregate", "true").load()
-            bounds = whole.agg(F.min(partition_column), F.max(partition_column)).first()
+            # The database finds the bounds; one row comes back.
+            column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(partition_column)
+            query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
+            bounds = reader.option("dbtable", query).load().first()
             lo, hi = bounds[0], bounds[1]
             if lo is not None and hi is not None and hi > lo:
                 reader = (

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanfeed.operators.delivery import FEED_ENDPOINT, RESPONSE_COLUMNS
+from loanfeed.operators.delivery import FEED_ENDPOINT, JSON_TIMES, RESPONSE_COLUMNS
 from loanfeed.streaming.sink import UpdateLog
 
 # Batches between snapshots of a counter table (see ``UpdateLog``).
@@ -85,7 +85,7 @@ def delivery_progress(responses: DataFrame, feed_endpoint: str = FEED_ENDPOINT)
     Repeats are recognised by a SHA-256 of the whole reply, so the
     deduplication state holds 32 bytes per reply rather than the reply.
     """
-    fingerprint = F.sha2(F.to_json(F.struct(*RESPONSE_COLUMNS)), 256)
+    fingerprint = F.sha2(F.to_json(F.struct(*RESPONSE_COLUMNS), JSON_TIMES), 256)
     feed = responses.filter(F.col("end_point") == F.lit(feed_endpoint)).withColumn("_row", fingerprint)
     return (
         feed.dropDuplicates(["run_id", "_row"])

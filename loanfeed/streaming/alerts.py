@@ -1,46 +1,39 @@
-"""Failure alerts raised continuously from a stream of service ticks.
+"""Failure alerts raised continuously from a stream of service ticks, in whatever order they arrive.
 
-Each micro-batch is processed with the same distributed streak scan as the
-batch job (``operators.monitoring``), seeded with the open streak of every
-service as it stood after the previous batch. That per-service state is a
-small table written per batch id next to the alerts, so a replayed batch
-reads the same seed and rewrites the same output; a restart resumes the
-streak counts from the last completed batch. Ticks of one service must
-arrive in tick order across batches (each service appends its own log);
-within a batch any order is fine.
+Ticks are stored by day. A micro-batch names, for each service, the first day
+it touches; the streaks of the service are then counted anew from that day on,
+seeded with the streak that was open at the end of the day before. With ticks
+that arrive in order that is the current day only; a late tick reaches back as
+far as it must. Each day of a service belongs to the batch that last counted
+it, and only that batch's alerts of the day stand. Everything is written under
+the batch's id, so a replayed batch rewrites its own output.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from loanfeed.operators.monitoring import DEFAULT_CHUNK_SECONDS, failure_alerts, failure_streaks
-from loanfeed.streaming.activity import StreamRun
+from loanfeed.session import child_folders
+from loanfeed.sources.schemas import SCHEMAS
+from loanfeed.streaming.activity import SNAPSHOT_EVERY, StreamRun
+from loanfeed.streaming.sink import UpdateLog
 
-STATE_SCHEMA = StructType(
-    [
-        StructField("service_id", LongType()),
-        StructField("failure_count", LongType()),
-        StructField("streak_started_at", TimestampNTZType()),
-        StructField("batch_id", LongType()),
-    ]
-)
+DAY_KEYS = ["service_id", "day"]
 
 
-def _previous_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
-    try:
-        states = spark.read.schema(STATE_SCHEMA).parquet(state_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    before = states.filter(F.col("batch_id") < F.lit(batch_id))
-    latest = before.groupBy("service_id").agg(
-        F.max_by(F.struct("failure_count", "streak_started_at"), F.col("batch_id")).alias("_s")
-    )
-    return latest.select("service_id", "_s.failure_count", "_s.streak_started_at")
+def _day_log(out: str) -> UpdateLog:
+    """Per service and day, the streak open at the day's end and the batch that counted it."""
+    return UpdateLog(f"{out}/days", DAY_KEYS, SNAPSHOT_EVERY)
+
+
+def _ticks_from(spark: SparkSession, path: str, first_day: str, batch_id: int) -> DataFrame:
+    days = [d for d in child_folders(spark, path, "day=") if d >= f"day={first_day}"]
+    schema = StructType([*SCHEMAS["service_runs"], StructField("day", DateType()), StructField("batch_id", LongType())])
+    stored = spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/{d}" for d in days])
+    return stored.filter(F.col("batch_id") <= batch_id)
 
 
 def start_failure_alerts(
@@ -51,20 +44,33 @@ def start_failure_alerts(
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
 ) -> StreamRun:
     out = out_path.rstrip("/")
-    state_path = f"{out}/state"
+    ticks_path = f"{out}/ticks"
+    log = _day_log(out)
+    columns = SCHEMAS["service_runs"].fieldNames()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seed = _previous_state(spark, state_path, batch_id)
-        streaks = failure_streaks(batch, chunk_seconds, initial=seed).persist()
+        ticks = batch.select(*columns, F.to_date("ts").alias("day"), F.lit(batch_id).cast("long").alias("batch_id"))
+        ticks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(ticks_path)
+        touched = ticks.groupBy("service_id").agg(F.min("day").alias("from_day"))
+        first_day = touched.agg(F.min("from_day")).first()[0]
+        if first_day is None:
+            return
+        again = _ticks_from(spark, ticks_path, first_day.isoformat(), batch_id).join(touched, "service_id").filter("day >= from_day")
+        seed = None
+        if child_folders(spark, log.path, "batch_id="):
+            before = log.latest(spark, DAY_KEYS, upto=batch_id - 1) if batch_id else None
+            if before is not None:
+                open_streak = F.max_by(F.struct("failure_count", "streak_started_at"), "day").alias("s")
+                earlier = before.join(touched, "service_id").filter("day < from_day")
+                seed = earlier.groupBy("service_id").agg(open_streak).select("service_id", "s.*")
+        streaks = failure_streaks(again.select(*columns), chunk_seconds, initial=seed).persist()
         try:
             failure_alerts(streaks).write.mode("overwrite").parquet(f"{out}/alerts/batch_id={batch_id}")
-            last = streaks.groupBy("service_id").agg(
-                F.max_by(F.struct("failure_count", "streak_started_at"), F.struct("ts", "run_id")).alias("_s")
-            ).select("service_id", "_s.failure_count", "_s.streak_started_at")
-            if seed is not None:
-                last = last.unionByName(seed.join(last.select("service_id"), "service_id", "left_anti"))
-            last.write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+            ends = streaks.groupBy("service_id", F.to_date("ts").alias("day")).agg(
+                F.max_by(F.struct("failure_count", "streak_started_at"), F.struct("ts", "run_id")).alias("s")
+            )
+            log.writer()(ends.select(*DAY_KEYS, "s.*"), batch_id)
         finally:
             streaks.unpersist()
 
@@ -78,7 +84,8 @@ def start_failure_alerts(
 
 
 def alerts_table(spark: SparkSession, out_path: str) -> DataFrame:
-    """Every alert raised so far."""
-    return spark.read.parquet(f"{out_path.rstrip('/')}/alerts").select(
-        "run_id", "service_id", "ts", "failure_count", "elapsed_seconds"
-    )
+    """Every alert that stands: those of the batch that last counted their service's day."""
+    out = out_path.rstrip("/")
+    owners = _day_log(out).latest(spark, DAY_KEYS, with_batch_id=True).select(*DAY_KEYS, "batch_id")
+    raised = spark.read.parquet(f"{out}/alerts").withColumn("day", F.to_date("ts")).withColumn("batch_id", F.col("batch_id").cast("long"))
+    return raised.join(owners, [*DAY_KEYS, "batch_id"]).select("run_id", "service_id", "ts", "failure_count", "elapsed_seconds")

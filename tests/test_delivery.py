@@ -17,7 +17,7 @@ from loanfeed.plans.feed import run_feed
 from loanfeed.plans.incremental import CursorStore
 from loanfeed.plans.report import RECORD_COLUMNS, portfolio_balance_report
 from loanfeed.sources.ledger import Ledger
-from tests.builders import tables
+from tests.builders import frame, tables
 from tests.conftest import data_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -204,3 +204,13 @@ def test_delivered_state_keeps_one_row_for_a_missing_key(spark, scratch):
     got = sorted(map(tuple, state.current().collect()), key=str)
     assert got == sorted(map(tuple, accepted_state(everything, FEED_ENDPOINT).collect()), key=str)
     assert sum(1 for r in got if r[0] is None) <= 1
+
+
+def test_a_run_merged_in_two_parts_keeps_all_its_loans(spark, scratch):
+    # Made-up replies of one run; the second merge repeats the first reply and adds another loan's.
+    rows = [dict(run_id=1, finished_at=dt.datetime(2026, 6, 1, 8, k), object_key=k, original_request=f"doc {k}", end_point=FEED_ENDPOINT,
+                 status_code=200, reason="OK", text="", message="", ok=True, elapsed_ms=1) for k in (1, 2)]
+    state = DeliveredState(spark, scratch)
+    for part in (rows[:1], rows, rows):
+        state.merge(frame(spark, "delivery_responses", part))
+    assert sorted((r["object_key"], r["payload"], r["accepted_runs"]) for r in state.current().collect()) == [(1, "doc 1", 1), (2, "doc 2", 1)]

@@ -90,3 +90,27 @@ def test_poll_scope_filters_installments_before_the_shuffle(spark):
     above = [line for line in reversed(lines[:scan]) if "Exchange" in line or "LeftSemi" in line]
     nearest = next(line for line in above if "BroadcastHashJoin" in line or "Exchange hashpartitioning" in line)
     assert "LeftSemi" in nearest and "BroadcastHashJoin" in nearest
+
+
+def _shuffled_columns(df) -> list[str]:
+    """What each exchange of the initial plan moves."""
+    found, todo = [], [df._jdf.queryExecution().executedPlan().initialPlan()]
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "Exchange":
+            found.append(node.output().toString())
+        children = node.children()
+        todo += [children.apply(i) for i in range(children.size())]
+    return found
+
+
+def test_reply_texts_are_not_shuffled_to_count_replies(spark):
+    for job in (jobs.delivery_summary, jobs.audit_summary, jobs.delivery_status_breakdown):
+        moved = _shuffled_columns(job(spark, data_dir("sf0.001")))
+        assert moved and not any("original_request" in columns for columns in moved), job.__name__
+
+
+def test_credit_lines_are_read_only_where_a_limit_is_used(spark):
+    for job, used in ((jobs.customer_profile, False), (jobs.branch_aging_summary, False), (jobs.product_portfolio_summary, False), (jobs.credit_limits, True)):
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        assert ("authorized" in plan) == used, job.__name__

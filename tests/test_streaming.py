@@ -1,5 +1,6 @@
 """Streams fed in several files and restarted midway end with the batch result."""
 
+import datetime as dt
 import os
 import random
 
@@ -11,6 +12,7 @@ from loanfeed.sources.ledger import Ledger
 from loanfeed.sources.schemas import SCHEMAS
 from loanfeed.streaming import activity, alerts
 from loanfeed.streaming.sink import file_stream
+from tests.builders import frame
 from tests.conftest import data_dir
 
 
@@ -89,6 +91,28 @@ def test_failure_alerts_stream_equals_batch(spark, scratch):
     assert _rows(alerts.alerts_table(spark, out)) == _rows(batch)
 
 
+def test_failure_alerts_do_not_depend_on_how_ticks_arrive(spark, scratch):
+    # Ticks are dealt to files at random, so later files hold earlier ticks; the stream restarts for each.
+    ticks = Ledger(spark, data_dir("sf0.001")).service_runs.withColumn("file", F.pmod(F.xxhash64("run_id"), F.lit(4)))
+    inbox, out, cp = (os.path.join(scratch, d) for d in ("inbox", "out", "cp"))
+    for k in range(4):
+        ticks.filter(F.col("file") == k).drop("file").coalesce(1).write.parquet(os.path.join(inbox, f"part{k}"))
+        alerts.start_failure_alerts(_stream(spark, inbox, "service_runs"), out, cp).await_all()
+    assert _rows(alerts.alerts_table(spark, out)) == _rows(jobs.failure_alerts(spark, data_dir("sf0.001")))
+
+
+def test_replies_a_few_microseconds_apart_both_count(spark, scratch):
+    # A made-up reply, stored twice, and another 100 microseconds later.
+    at = dt.datetime(2026, 6, 1, 8, 0, 0, 100)
+    row = dict(run_id=1, finished_at=at, object_key=5, original_request="{}", end_point=activity.FEED_ENDPOINT, status_code=200,
+               reason="OK", text="", message="", ok=True, elapsed_ms=1)
+    rows = [row, row, row | {"finished_at": at + dt.timedelta(microseconds=100)}]
+    inbox, out, cp = (os.path.join(scratch, d) for d in ("inbox", "out", "cp"))
+    frame(spark, "delivery_responses", rows).coalesce(1).write.parquet(os.path.join(inbox, "part1"))
+    activity.start_delivery_summary(_stream(spark, inbox, "delivery_responses"), out, cp).await_all()
+    assert [r["processed"] for r in activity.delivery_summary_table(spark, out).collect()] == [2]
+
+
 def test_update_log_snapshots_give_the_same_table(spark, scratch):
     from loanfeed.streaming.sink import UpdateLog
 
