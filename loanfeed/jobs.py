@@ -10,13 +10,14 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanfeed.operators import risk
-from loanfeed.operators import aging, delinquency, delivery, dues, monitoring, movements, payments, portfolio, profile, quality
+from loanfeed.operators import aging, delinquency, delivery, dues, history, monitoring, movements, payments, portfolio, profile, quality
 from loanfeed.plans import report as report_plan
 from loanfeed.plans import delivery as delivery_plan
 from loanfeed.plans.delivered_state import DeliveredState
-from loanfeed.plans.incremental import incremental_report
+from loanfeed.plans.incremental import incremental_report, select_loans
 from loanfeed.session import checkpoint_root, scratch_path
 from loanfeed.sources.ledger import Ledger, business_context as _business_context
 from loanfeed.sources.schemas import SCHEMAS
@@ -427,3 +428,43 @@ def arrears_risk_model(spark: SparkSession, root: str) -> DataFrame:
     features = features.checkpoint()
     model = risk.train_arrears_model(features)
     return risk.score_current_loans(model, features)
+
+
+def arrears_risk_scores_holdout(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2026, 3, 31), as_of: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """Forecasts arrears within three months of the cutoff; prints the held-out area under the ROC curve."""
+    checkpoint_root(spark)
+    scores, auc = history.arrears_forecast(Ledger(spark, root).loan_month_ends, cutoff, as_of)
+    print(f"arrears forecast: held-out area under the ROC curve {auc if auc is None else round(auc, 3)}")
+    return scores
+
+
+def delinquency_roll_rates(spark: SparkSession, root: str) -> DataFrame:
+    return history.delinquency_roll_rates(Ledger(spark, root).loan_month_ends)
+
+
+# --- reconciliation and enquiries ---------------------------------------------------
+
+
+def installment_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    led = Ledger(spark, root)
+    return quality.installment_payment_reconciliation(led.installments, led.payments)
+
+
+def undelivered_changes(spark: SparkSession, root: str) -> DataFrame:
+    led = Ledger(spark, root)
+    return delivery.undelivered_changes(led.movements, led.loans, led.delivery_responses, led.service_runs)
+
+
+def balance_enquiry(spark: SparkSession, root: str, mode: str = "C", instrument_id: int | None = None) -> DataFrame:
+    """The main balances of a customer's open loans (mode C), one open loan (R), or the loans changed since the last poll.
+
+    Without an id, mode C takes the customer with the most loans. No rows while the day close runs.
+    """
+    c = _ctx(spark, root)
+    if instrument_id is None:
+        busiest = c.ledger.loans.groupBy("customer_id").count().filter("customer_id IS NOT NULL").orderBy(F.desc("count"), "customer_id").first()
+        instrument_id = busiest["customer_id"] if busiest else 0
+    scope = select_loans(c.ledger, mode, instrument_id, c.as_of)
+    if not _business_context(c.ledger.ledger_params).first()["feed_open"]:
+        scope = scope.limit(0)
+    return report_plan.main_balances(c.ledger, c.as_of, scope, c.options)

@@ -183,3 +183,29 @@ def overdue_reconciliation(loans: DataFrame, installments: DataFrame, as_of: dt.
         (F.col("loan_overdue") - inst).cast(DecimalType(14, 2)).alias("difference"),
     )
     return out.filter(F.col("loan_overdue").isNull() | (F.col("loan_overdue") != F.col("installment_overdue")))
+
+
+def installment_payment_reconciliation(installments: DataFrame, payments: DataFrame) -> DataFrame:
+    """Installments whose settled principal differs from the payments received, and payments of no installment.
+
+    Payment lines that share a transaction number are copies. Both tables are
+    tagged and summed in one aggregation by loan and installment, so no join
+    is needed; lines without an installment number form one row per loan.
+    """
+    paid = F.col("cap_ordinary") + F.col("cap_late") + F.col("cap_overdue")
+    lines = payments.groupBy("transaction_no").agg(F.max(F.struct("loan_id", "installment_id", paid.alias("paid"))).alias("l")).select("l.*")
+    left = F.col("cap_current") + F.col("cap_late") + F.col("cap_overdue") + F.col("cap_not_payable")
+    money, total = DecimalType(14, 2), DecimalType(18, 2)
+    owed = installments.select(
+        "loan_id", "installment_id", F.lit(True).alias("owed"), (F.col("principal") - left).cast(money).alias("settled"), F.lit(None).cast(total).alias("paid")
+    )
+    received = lines.select(
+        "loan_id", "installment_id", F.lit(False).alias("owed"), F.lit(None).cast(money).alias("settled"), F.col("paid").cast(total).alias("paid")
+    )
+    both = owed.unionByName(received).groupBy("loan_id", "installment_id").agg(
+        F.max("owed").alias("has_installment"), F.max("settled").alias("settled"), F.coalesce(F.sum("paid"), F.lit(0)).cast(total).alias("received_principal")
+    )
+    settled = F.when(F.col("has_installment"), F.col("settled")).otherwise(F.lit(0)).cast(money)
+    out = both.select("loan_id", "installment_id", "has_installment", settled.alias("settled_principal"), "received_principal")
+    out = out.withColumn("difference", (F.col("settled_principal") - F.col("received_principal")).cast(total))
+    return out.filter(~F.col("has_installment") | F.col("difference").isNull() | (F.col("difference") != 0))

@@ -303,3 +303,18 @@ def portfolio_balance_report(
 ) -> DataFrame:
     """Balance records of the open portfolio (or of ``scope``) at ``as_of``."""
     return balance_record(balance_report(tables, as_of, scope, options), generated_at, options)
+
+
+def main_balances(tables, as_of: dt.date, scope: DataFrame, options: ReportOptions = ReportOptions()) -> DataFrame:
+    """The figures asked for most, for the loans in ``scope`` that have a record."""
+    return balance_report(tables, as_of, scope, options).select(
+        "loan_id",
+        "customer_id",
+        "status_code",
+        "credit_limit",
+        "principal_balance",
+        F.coalesce(F.col("overdue_principal"), F.lit(0)).cast(MONEY).alias("overdue_principal"),
+        "days_past_due",
+        F.col("PAGOMES00").alias("due_this_month"),
+        "last_principal_payment_date",
+    )

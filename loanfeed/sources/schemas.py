@@ -109,6 +109,15 @@ SCHEMAS: dict[str, StructType] = {
         ("ts", TimestampNTZType()),
         ("outcome", StringType()),
     ),
+    "loan_month_ends": _schema(
+        ("loan_id", LongType()),
+        ("month_end", DateType()),
+        ("days_past_due", IntegerType()),
+        ("principal_balance", MONEY),
+        ("amount_due", MONEY),
+        ("amount_paid", MONEY),
+        ("reminders", IntegerType()),
+    ),
     "delivery_responses": _schema(
         ("run_id", LongType()),
         ("finished_at", TimestampNTZType()),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from loanfeed.operators.delivery import AUDIT_ENDPOINT, FEED_ENDPOINT
+from loanfeed.operators.delivery import AUDIT_ENDPOINT, FEED_ENDPOINT, accepted_state
 from loanfeed.plans.delivery import DEFAULT_CONCURRENCY, DEFAULT_TIMEOUT, deliver, to_payloads
 from loanfeed.plans.report import ReportOptions, portfolio_balance_report
 from loanfeed.sources.ledger import business_context
@@ -112,3 +112,22 @@ def start_balance_updates(
 def delivered_responses(spark: SparkSession, state_path: str) -> DataFrame:
     """Every feed reply stored by the stream so far, with the batch id as run id."""
     return spark.read.parquet(f"{state_path.rstrip('/')}/deliveries/responses")
+
+
+def current_balances(spark: SparkSession, state_path: str, movements: DataFrame) -> DataFrame:
+    """The main figures of the record that each loan's endpoint last accepted, with the loan's newest movement."""
+    fields = {
+        "customer_id": ("IdentificadorPartner", "BIGINT"),
+        "status_code": ("EstatusCuenta", "STRING"),
+        "credit_limit": ("LimiteCredito", "DECIMAL(12,2)"),
+        "principal_balance": ("SaldoCuenta", "DECIMAL(12,2)"),
+        "overdue_principal": ("VencidoCapital", "DECIMAL(12,2)"),
+        "days_past_due": ("DiasVencido", "INT"),
+        "due_this_month": ("PagoMes00", "DECIMAL(12,2)"),
+        "last_principal_payment_date": ("FechaUltimoPagoCapital", "DATE"),
+    }
+    accepted = accepted_state(delivered_responses(spark, state_path), FEED_ENDPOINT)
+    record = F.from_json("payload", ", ".join(f"{name} STRING" for name, _ in fields.values()))
+    newest = movements.groupBy("loan_id").agg(F.max("movement_id").alias("last_movement_id"))
+    read = accepted.select(F.col("object_key").alias("loan_id"), record.alias("r")).join(newest, "loan_id")
+    return read.select("loan_id", "last_movement_id", *[F.col(f"r.{name}").cast(kind).alias(c) for c, (name, kind) in fields.items()])

@@ -21,7 +21,7 @@ TABLES = [
     "frequencies",
     "ledger_params",
     "service_runs",
-    "delivery_responses",
+    "delivery_responses", "loan_month_ends",
 ]
 
 
