@@ -140,7 +140,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, text: str = "text", label:
         rows = list(frequencies(texts))
         return pa.StructArray.from_arrays([pa.array([i for i, _ in rows], pa.list_(pa.int32())), pa.array([v for _, v in rows], pa.list_(pa.float32()))], ["buckets", "shares"])
 
-    rows = (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(picked, "key")
+    # The sample's bound makes it safe to broadcast, and only its texts leave the scan.
+    rows = (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(picked), "key")
             .select("pick", "label", counted("text").alias("n")).toArrow().sort_by("pick"))
     n = rows["n"].combine_chunks() if rows.num_rows else None
     examples = [] if n is None else [(np.asarray(i.values), np.asarray(v.values)) for i, v in zip(n.field("buckets"), n.field("shares"), strict=True)]
