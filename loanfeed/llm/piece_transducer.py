@@ -85,12 +85,11 @@ class Transducer:
         self.symbol_of[ord(" ")] = self.symbol_of[ord(MARK)]
         self.unknown_cost = max((-s for p, s in zip(v.pieces, v.scores, strict=True) if p), default=0.0) + 10
         self.length = np.array([len(p) if p else 1 for p in v.pieces] + [1], np.int64)  # the last: unknown
-        self.bytes = [bytes([v.byte_ids.index(i)]) if i in set(v.byte_ids) else (p or "").replace(MARK, " ").encode()
-                      for i, p in enumerate(v.pieces)]
         self._restart()
 
     def _restart(self) -> None:
         self.ids: dict[tuple, int] = {}
+        self.begun: dict[tuple, tuple] = {}  # begun pieces, which many states share
         self.states: list[tuple] = []
         self.table = np.full((GROWTH, FREQUENT), -1, np.int32)
         self.emits = np.full(GROWTH, UNKNOWN, np.int32)
@@ -98,6 +97,7 @@ class Transducer:
         self._state(((0, BEGIN, 0.0),), BEGIN)
 
     def _state(self, open_pieces: tuple, emit: int) -> int:
+        open_pieces = tuple([self.begun.setdefault(p, p) for p in open_pieces])
         key = (open_pieces, emit)
         if key not in self.ids:
             self.ids[key] = s = len(self.states)
@@ -207,7 +207,14 @@ class Transducer:
         before = np.concatenate([[0], np.cumsum(counts)])
         return ids, before[np.searchsorted(ends, offsets)]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that ids stand for, without the leading word mark; broken byte runs become U+FFFD."""
-        text = b"".join([self.bytes[i] for i in ids]).decode("utf-8", "replace")
-        return text[1:] if text[:1] == " " else text
+
+def spelling(vocabulary: Vocabulary) -> list[bytes]:
+    """The bytes that each piece stands for; none for control pieces."""
+    byte_of = {piece: b for b, piece in enumerate(vocabulary.byte_ids)}
+    return [bytes([byte_of[i]]) if i in byte_of else (p or "").replace(MARK, " ").encode() for i, p in enumerate(vocabulary.pieces)]
+
+
+def decode(ids: list[int], spelled: list[bytes]) -> str:
+    """The text that ids stand for, without the leading word mark; broken byte runs become U+FFFD."""
+    text = b"".join([spelled[i] for i in ids]).decode("utf-8", "replace")
+    return text[1:] if text[:1] == " " else text

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, functions as F
 
-from loanfeed.llm.piece_transducer import Transducer, Vocabulary
+from loanfeed.llm.piece_transducer import Transducer, Vocabulary, decode as decode_pieces, spelling
 from loanfeed.llm.text_arrays import WINDOW
 
 MODEL_NAME = "piece_bpe_32k.model"
@@ -31,6 +31,12 @@ def transducer(model: bytes) -> Transducer:
     return Transducer(Vocabulary.parse(model))
 
 
+@lru_cache(maxsize=2)
+def spelled_pieces(model: bytes) -> list[bytes]:
+    """All that decoding needs, which is far smaller than the transducer."""
+    return spelling(Vocabulary.parse(model))
+
+
 def encode(text: Column, model: bytes) -> Column:
     """Piece ids of each text, as the model's own encoder gives them. Null and empty texts have none."""
 
@@ -67,8 +73,8 @@ def decode(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        machine = transducer(model)
+        spelled = spelled_pieces(model)
         for batch in batches:
-            yield pa.array([machine.decode(np.asarray(row.values).tolist()) if row.is_valid else "" for row in batch], pa.string())
+            yield pa.array([decode_pieces(np.asarray(row.values).tolist(), spelled) if row.is_valid else "" for row in batch], pa.string())
 
     return decoded(ids)
