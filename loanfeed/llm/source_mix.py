@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
 WORD = "[^ \\t-\\r]+"
+FEW_SOURCES = 100_000  # up to so many, targets are sent to every task; beyond, they are joined by shuffle
 
 
 def count_words(text: Column) -> Column:
@@ -61,9 +62,12 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", key: str =
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, weight if weight is not None else rotating_weight(F.col("rank")), most_repeats)
     split = F.ceil(F.col("source_size") / shard_words)
-    joined = sized.withColumn("name", named).join(targets.select(named.alias("name"), "source_size", "target"), "name")
+    by_name = targets.select(named.alias("name"), "source_size", "target")
+    if totals.limit(FEW_SOURCES + 1).count() <= FEW_SOURCES:
+        by_name = F.broadcast(by_name)
+    joined = sized.withColumn("name", named).join(by_name, "name")
     dealt = joined.withColumn("place", F.xxhash64(F.col("key").cast("string"), F.lit(seed))).withColumn(
-        "shard", F.pmod(F.xxhash64(F.col("place"), F.lit("shard")), F.greatest(split, F.lit(1))))
+        "shard", F.pmod(F.xxhash64(F.col("place"), F.lit("shard")), F.greatest(split, F.lit(1)))).repartition("name", "shard")  # not by name alone, which would put a source in one task
     line = W.partitionBy("name", "shard")
     placed = dealt.withColumn("end", F.sum("size").over(line.orderBy("place", "key", "size").rowsBetween(W.unboundedPreceding, 0))).withColumn(
         "length", F.sum("size").over(line))
