@@ -420,14 +420,15 @@ def streaming_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
 # --- arrears risk -----------------------------------------------------------------
 
 
-def arrears_risk_model(spark: SparkSession, root: str) -> DataFrame:
-    """Trains the arrears model on the ledger and scores every open current loan."""
+def arrears_risk_model(spark: SparkSession, root: str, horizon_days: int = 90) -> DataFrame:
+    """Scores every open current loan by its risk of arrears within `horizon_days`; prints the held-out area under the ROC curve."""
     c = _ctx(spark, root)
     checkpoint_root(spark)
-    features = risk.loan_features(c.ledger.loans, c.ledger.installments, c.ledger.payments, c.as_of)
-    features = features.checkpoint()
-    model = risk.train_arrears_model(features)
-    return risk.score_current_loans(model, features)
+    tables = (c.ledger.loans, c.ledger.installments, c.ledger.payments)
+    cutoff = c.as_of - dt.timedelta(days=horizon_days)
+    model = risk.train_arrears_model(risk.labelled(risk.loan_features(*tables, cutoff), c.ledger.installments, cutoff).checkpoint())
+    print(f"arrears risk: held-out area under the ROC curve {model.holdout_auc if model.holdout_auc is None else round(model.holdout_auc, 3)}")
+    return risk.score_current_loans(model, risk.loan_features(*tables, c.as_of))
 
 
 def arrears_risk_scores_holdout(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2026, 3, 31), as_of: dt.date = dt.date(2026, 6, 30)) -> DataFrame:

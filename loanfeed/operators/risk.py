@@ -2,10 +2,11 @@
 
 Features come from each loan's installment and payment history, computed
 with two aggregations keyed by loan (payments are first matched to their
-installment to measure how late each was paid). A logistic regression from
-Spark ML is trained on open loans, with "in arrears or overdue now" as the
-label, and scores the loans that are current. Training and scoring are
-distributed; nothing is collected except the model coefficients.
+installment to measure how late each was paid). They use only what was known
+on a given day. A logistic regression from Spark ML learns from features at an
+earlier cutoff which loans that were current then have fallen into arrears
+since, and scores today's current loans by features of today. Training and
+scoring are distributed; nothing is collected except the model coefficients.
 """
 
 from __future__ import annotations
@@ -47,15 +48,18 @@ def share(num: str, den: str) -> Column:
 
 
 def loan_features(loans: DataFrame, installments: DataFrame, payments: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per loan: terms, schedule progress and payment punctuality (nulls filled with 0)."""
+    """Per loan: terms, schedule progress and payment punctuality as known on `as_of` (nulls filled with 0).
+
+    Payments after that day are left out, and an installment counts as paid if
+    a payment had reached it by then; its present status is not read.
+    """
     d = as_date(as_of)
     inst = installments.groupBy("loan_id").agg(
         F.count(F.lit(1)).alias("installments"),
         F.count_if(F.col("due_date") < d).alias("due_installments"),
-        F.count_if((F.col("due_date") < d) & (norm_code("status") == F.lit("P"))).alias("_paid_due"),
     )
     due = installments.select("loan_id", "installment_id", "due_date").dropDuplicates(["loan_id", "installment_id"])
-    lines = payments.dropDuplicates().join(due, ["loan_id", "installment_id"], "left")
+    lines = payments.filter(F.col("paid_date") <= d).dropDuplicates().join(due, ["loan_id", "installment_id"], "left")
     late_days = F.greatest(days_between("paid_date", "due_date"), F.lit(0))
     principal = F.coalesce(F.col("cap_ordinary"), F.lit(0)) + F.coalesce(F.col("cap_late"), F.lit(0)) + F.coalesce(
         F.col("cap_overdue"), F.lit(0)
@@ -63,6 +67,7 @@ def loan_features(loans: DataFrame, installments: DataFrame, payments: DataFrame
     negative = (principal < 0) | (F.coalesce(F.col("int_ordinary"), F.lit(0)) < 0)
     pay = lines.groupBy("loan_id").agg(
         F.count(F.lit(1)).alias("_lines"),
+        F.count_distinct(F.when(F.col("due_date") < d, F.col("installment_id"))).alias("_paid_due"),
         F.count_if(F.col("paid_date") > F.col("due_date")).alias("_late_lines"),
         F.avg(late_days).alias("mean_days_paid_late"),
         F.max(late_days).alias("max_days_paid_late"),
@@ -99,11 +104,18 @@ def loan_features(loans: DataFrame, installments: DataFrame, payments: DataFrame
     )
 
 
-def labelled(features: DataFrame) -> DataFrame:
-    """Open loans that are current, in arrears or overdue, labelled 1 when in arrears or overdue."""
+def labelled(features: DataFrame, installments: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Open loans that were running and not in arrears at `cutoff`, labelled 1 when in arrears or overdue since.
+
+    `features` are those of the cutoff. A loan with an unpaid installment from
+    before the cutoff was late already and teaches nothing about falling late.
+    """
     s = norm_code("status")
-    return features.filter(s.isin(CURRENT, *ARREARS)).withColumn(
-        "label", F.when(s.isin(*ARREARS), F.lit(1.0)).otherwise(F.lit(0.0))
+    late_before = installments.filter(s.isin(*ARREARS) & (F.col("due_date") < as_date(cutoff))).select("loan_id")
+    return (
+        features.filter(s.isin(CURRENT, *ARREARS) & (F.col("months_on_book") > 0))
+        .join(late_before, "loan_id", "left_anti")
+        .withColumn("label", F.when(s.isin(*ARREARS), F.lit(1.0)).otherwise(F.lit(0.0)))
     )
 
 
@@ -123,9 +135,8 @@ class ArrearsModel:
     holdout_auc: float | None
 
 
-def train_arrears_model(features: DataFrame, holdout: float = 0.25, seed: int = 7) -> ArrearsModel:
+def train_arrears_model(data: DataFrame, holdout: float = 0.25, seed: int = 7) -> ArrearsModel:
     """Fits on a random share of the labelled loans and measures ROC AUC on the rest."""
-    data = labelled(features)
     train, test = data.randomSplit([1.0 - holdout, holdout], seed=seed)
     model = arrears_pipeline().fit(train)
     auc = None

@@ -83,9 +83,19 @@ def test_arrears_model_learns_a_planted_signal(spark):
                              cap_ordinary=D("100.00"), cap_late=D("0.00"), cap_overdue=D("0.00"),
                              int_ordinary=D("5.00"), int_late=D("0.00"), int_overdue=D("0.00"),
                              transaction_no=i * 10 + n))
-    feats = risk.loan_features(frame(spark, "loans", loans), frame(spark, "installments", inst),
-                               frame(spark, "payments", pays), dt.date(2025, 9, 1))
-    model = risk.train_arrears_model(feats, holdout=0.3)
+    # Loan 801 was late before the cutoff already, so it is no example of falling late.
+    cutoff = dt.date(2025, 6, 1)
+    loans.append(loans[0] | dict(loan_id=801, status="A"))
+    inst.append(inst[0] | dict(loan_id=801, status="A"))
+    tables = frame(spark, "loans", loans), frame(spark, "installments", inst)
+    feats = risk.loan_features(*tables, frame(spark, "payments", pays), cutoff)
+    # What is paid after the cutoff, and how installments stand today, leaves the features unchanged.
+    known = [p for p in pays if p["paid_date"] <= cutoff]
+    today = frame(spark, "installments", [i | dict(status="A") for i in inst])
+    assert sorted(feats.collect()) == sorted(risk.loan_features(tables[0], today, frame(spark, "payments", known), cutoff).collect())
+    data = risk.labelled(feats, tables[1], cutoff)
+    assert data.count() == 800
+    model = risk.train_arrears_model(data, holdout=0.3)
     assert model.holdout_auc is not None and model.holdout_auc > 0.8
     scored = risk.score_current_loans(model, feats)
     assert scored.count() == sum(1 for l in loans if l["status"] == "V")
