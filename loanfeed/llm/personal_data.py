@@ -26,9 +26,12 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "name": r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Mlle|Sr|Sra)\.? \p{Lu}\p{Ll}{1,30}(?: \p{Lu}\p{Ll}{1,30})?+",
+    "name": r"(?=[DFHMPS])\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Mlle|Sr|Sra)\.? \p{Lu}\p{Ll}{1,30}(?: \p{Lu}\p{Ll}{1,30})?+",
     "number": r"(?<![0-9A-Za-z.+-])[0-9](?:[ .-]?[0-9]){6,18}(?![ .-]?[0-9A-Za-z])",
 }
+#: What a text must hold to have a match of the kind at all. Most texts lack it, and finding that out is cheap.
+MARKS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+", "name": "[DFHMPS]", "number": "[0-9]"}
+SPAN_FIELDS = "kind: string, start: int, end: int"
 BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2}|(?<=0))"
 
 #: Frequent given names and surnames; card and calling prefixes are digits.
@@ -80,9 +83,11 @@ def fixed_spans(text: Column) -> Column:
     """Spans (`kind`, `start`, `end`) of the four fixed formats, by kind as listed, then start. Kinds may overlap."""
     def of(kind: str) -> Column:
         valid = F.filter(matches(text, PATTERNS[kind]), lambda m: _valid(kind, m["match"]))
-        return F.transform(valid, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
+        spans = F.transform(valid, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
+        return F.when(text.rlike(MARKS[kind]), spans).otherwise(none)
 
-    return F.concat(*[of(kind) for kind in KINDS[:4]])
+    none = F.array().cast(f"array<struct<{SPAN_FIELDS}>>")
+    return F.when(text.rlike("[0-9@]"), F.concat(*[of(kind) for kind in KINDS[:4]])).otherwise(none)
 
 
 def candidates(text: Column, fixed: Column) -> Column:
@@ -107,7 +112,8 @@ def candidates(text: Column, fixed: Column) -> Column:
         return ~F.exists(fixed, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
 
     def of(kind: str) -> Column:
-        return F.transform(F.filter(matches(text, PATTERNS[kind]), free), lambda m: judged(kind, m))
+        found = F.transform(F.filter(matches(text, PATTERNS[kind]), free), lambda m: judged(kind, m))
+        return F.when(text.rlike(MARKS[kind]), found).otherwise(F.array().cast(f"array<struct<{SPAN_FIELDS}, shape: string, votes: array<int>>>"))
 
     return F.concat(*[of(kind) for kind in KINDS[4:]])
 
@@ -167,8 +173,9 @@ def estimate(rows: list[tuple[tuple[int, ...], str, int]], rounds: int = 30, dou
 def learn_spans(docs: DataFrame, text: str = "text") -> SpanClassifier:
     """Count the candidates of all texts by votes and shape, and fit the classifier to the counts."""
     read = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    found = read.select("text", fixed_spans(F.col("text")).alias("fixed")).select(F.explode(candidates(F.col("text"), F.col("fixed"))).alias("c"))
-    counts = found.groupBy("c.votes", "c.shape").count().collect()
+    # A plain explode would first filter on the array's size, and so search every text twice.
+    found = read.select("text", fixed_spans(F.col("text")).alias("fixed")).select(F.explode_outer(candidates(F.col("text"), F.col("fixed"))).alias("c"))
+    counts = found.where("c IS NOT NULL").groupBy("c.votes", "c.shape").count().collect()
     return estimate(sorted((tuple(r["votes"]), r["shape"], r["count"]) for r in counts))
 
 
