@@ -62,22 +62,24 @@ def principal_due(as_of: dt.date) -> Column:
     return F.when(F.col("due_date") < d, outstanding).otherwise(F.col("principal")).cast(MONEY)
 
 
-def interest_due(as_of: dt.date) -> Column:
-    """Interest balance, plus the unaccrued interest unless the installment is due in the future."""
+def interest_due(as_of: dt.date, project_future_interest: bool = False) -> Column:
+    """Interest balance plus the unaccrued interest, which future installments have only if it is projected."""
     d = as_date(as_of)
     balance = sum_parts("int_accrued", "int_late", "int_overdue", "int_off_book")
     unaccrued = F.col("interest") - F.col("accrued_to_date")
+    if project_future_interest:
+        return (balance + unaccrued).cast(MONEY)
     return F.when(F.col("due_date") > d, balance).otherwise(balance + unaccrued).cast(MONEY)
 
 
-def installment_dues(installments: DataFrame, as_of: dt.date) -> DataFrame:
+def installment_dues(installments: DataFrame, as_of: dt.date, project_future_interest: bool = False) -> DataFrame:
     """Principal and interest still due for each unpaid installment."""
     return installments.filter(unpaid(F.col("status"))).select(
         "loan_id",
         "installment_id",
         "due_date",
         principal_due(as_of).alias("principal_due"),
-        interest_due(as_of).alias("interest_due"),
+        interest_due(as_of, project_future_interest).alias("interest_due"),
     )
 
 

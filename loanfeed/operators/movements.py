@@ -129,6 +129,30 @@ def loan_activity_top(movements: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
+def range_starts(movements: DataFrame, split_rows: int) -> DataFrame:
+    """Per loan with many movements, the sorted ids at which a new range of about ``split_rows`` rows begins.
+
+    The ids come from an even sample by hash, about 16 for each range, so ranges hold similar numbers of
+    movements however their ids bunch. Loans too small to be cut have no row.
+    """
+    step = max(split_rows // 16, 1)
+    per_range = -(-split_rows // step)
+    sampled = movements.filter(F.pmod(F.xxhash64("movement_id"), F.lit(step)) == 0)
+    ids = sampled.groupBy("loan_id").agg(F.array_sort(F.collect_set("movement_id")).alias("_ids"))
+    starts = F.filter("_ids", lambda _, i: (i + 1) % per_range == 0)
+    return ids.select("loan_id", starts.alias("_starts")).filter(F.size("_starts") > 0)
+
+
+def starts_up_to(starts: Column, movement_id: Column) -> Column:
+    """How many of the sorted ``starts`` are at most ``movement_id``, by binary search."""
+    strides = F.array(*[F.lit(1 << k) for k in reversed(range(24))])
+    return F.aggregate(
+        strides,
+        F.lit(0),
+        lambda at, stride: F.when(F.try_element_at(starts, at + stride) <= movement_id, at + stride).otherwise(at),
+    )
+
+
 def loan_running_balance(movements: DataFrame, split_rows: int = 1_000_000) -> DataFrame:
     """Per movement: its position within the loan and the loan's running balance.
 
@@ -136,16 +160,17 @@ def loan_running_balance(movements: DataFrame, split_rows: int = 1_000_000) -> D
     plain window per loan would put a loan holding a large share of the log
     into one task, so the scan is a two-pass prefix sum:
 
-    1. loans with more than ``split_rows`` movements are found (at most
-       ``rows / split_rows`` of them, so that list is broadcast) and their
-       movements cut into id ranges of about ``split_rows`` rows;
-    2. per (loan, range) totals of hot loans are prefix-summed over the
-       ranges (a table of at most ``rows / split_rows`` rows, broadcast);
+    1. loans with more than about ``split_rows`` movements are cut into id
+       ranges of that many rows, at ids taken from a sample (at most about
+       ``rows / split_rows`` cuts in all, so they are broadcast);
+    2. per (loan, range) totals of those loans are prefix-summed over the
+       ranges (a table of the same bound, broadcast);
     3. a window per (loan, range) adds the running sum within the range to
        the offset of the ranges before it.
 
-    Loans below the threshold keep one range and behave as a plain window;
-    the movement log itself is shuffled once, for that window.
+    The sample only decides where ranges begin; every movement is summed.
+    Smaller loans keep one range and behave as a plain window; the movement
+    log itself is shuffled once, for that window.
     """
     m = movements.select(
         "movement_id",
@@ -153,27 +178,12 @@ def loan_running_balance(movements: DataFrame, split_rows: int = 1_000_000) -> D
         "op_date",
         (nature_sign(F.col("nature")) * F.coalesce(F.col("amount"), F.lit(0))).cast(RUNNING).alias("signed"),
     )
-    hot = (
-        m.groupBy("loan_id")
-        .agg(F.count(F.lit(1)).alias("_n"), F.min("movement_id").alias("_lo"), F.max("movement_id").alias("_hi"))
-        .filter(F.col("_n") > F.lit(split_rows))
-        .select(
-            "loan_id",
-            "_lo",
-            F.greatest(
-                F.lit(1).cast(LongType()),
-                F.ceil((F.col("_hi") - F.col("_lo") + 1) / (F.col("_n") / F.lit(split_rows))).cast(LongType()),
-            ).alias("_width"),
-        )
-    )
-    chunked = m.join(F.broadcast(hot), "loan_id", "left").withColumn(
-        "_chunk",
-        F.coalesce(F.floor((F.col("movement_id") - F.col("_lo")) / F.col("_width")), F.lit(0)).cast(LongType()),
-    )
-    # Only hot loans have ranges before their own, so only they need offsets; there are at most
-    # rows / split_rows (loan, range) pairs, which makes the offset table safe to broadcast.
+    cut = m.join(F.broadcast(range_starts(movements, split_rows)), "loan_id", "left")
+    chunk = F.when(F.col("_starts").isNotNull(), starts_up_to(F.col("_starts"), F.col("movement_id"))).otherwise(0)
+    chunked = cut.select(*m.columns, F.col("_starts").isNotNull().alias("_is_cut"), chunk.alias("_chunk"))
+    # Only loans that are cut have ranges before a movement's own, so only they need offsets.
     totals = (
-        chunked.filter(F.col("_width").isNotNull())
+        chunked.filter("_is_cut")
         .groupBy("loan_id", "_chunk")
         .agg(F.sum("signed").alias("_sum"), F.count(F.lit(1)).alias("_cnt"))
     )

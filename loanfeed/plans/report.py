@@ -60,6 +60,8 @@ class ReportOptions:
     band_scale: int | None = 0
     # When False the last interest date is kept only for loans that paid principal.
     independent_dates: bool = False
+    # When True, installments due after the business date also carry their unaccrued interest.
+    project_future_interest: bool = False
     months: int = HORIZON_MONTHS
     product_codes: dict = field(default_factory=lambda: {1007: "L24", 1008: "L25"})
 
@@ -137,7 +139,7 @@ def installment_summary(installments: DataFrame, as_of: dt.date, options: Report
         to_cents(sum_parts("cap_current", "cap_late", "cap_overdue", "cap_not_payable")).alias("_outstanding"),
         F.when(unpaid(F.col("status")), month_offset(F.col("due_date"), as_of)).alias("_month"),
         to_cents(principal_due(as_of)).alias("_principal"),
-        to_cents(interest_due(as_of)).alias("_interest"),
+        to_cents(interest_due(as_of, options.project_future_interest)).alias("_interest"),
         F.when(in_arrears(F.col("status")), F.col("due_date")).alias("_arrears_due"),
     )
     return per_row.groupBy("loan_id").agg(

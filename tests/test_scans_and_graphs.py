@@ -48,6 +48,19 @@ def test_running_balance_split_matches_plain_scan(spark):
         assert got == expected, split_rows
 
 
+def test_running_balance_with_bunched_and_far_apart_ids(spark):
+    # Most ids of the loan lie in one short stretch, a few are over ten trillion away.
+    ids = [*range(1, 4001), *(20_000_000_000_000 + i for i in range(40))]
+    rows = [dict(movement_id=i, loan_id=1, op_date=dt.date(2026, 6, 1), nature="C", amount=D(1)) for i in ids]
+    df = frame(spark, "movements", rows)
+    starts = movements.range_starts(df, 400).first()["_starts"]
+    cuts = [0, *starts, ids[-1] + 1]
+    sizes = [sum(lo <= i < hi for i in ids) for lo, hi in zip(cuts, cuts[1:])]
+    assert len(sizes) > 5 and max(sizes) < 1000
+    got = movements.loan_running_balance(df, split_rows=400).orderBy("movement_id").collect()
+    assert [(r["movement_seq"], r["running_balance"]) for r in got] == [(n, D(n)) for n in range(1, len(ids) + 1)]
+
+
 def _streaks_brute(rows):
     out = {}
     for service in {r[1] for r in rows}:

@@ -96,6 +96,13 @@ def test_due_today_gets_scheduled_principal_and_full_interest(spark):
     assert (d[4]["principal_due"], d[4]["interest_due"]) == (D("700.00"), D("100.00"))
 
 
+def test_future_interest_is_projected_on_request(spark):
+    future = _inst(1, dt.date(2024, 6, 1), "A", "0.00", "10.05", "0.00")
+    t = tables(spark, installments=[future])
+    kept, projected = (dues.installment_dues(t.installments, AS_OF, p).first()["interest_due"] for p in (False, True))
+    assert kept == D("10.05") and projected == kept + future["interest"]
+
+
 def test_month_spine_leap_february(spark):
     rows = dues.month_spine(spark, dt.date(2024, 1, 31)).orderBy("month_offset").collect()
     assert len(rows) == 19 and rows[0]["label"] == "PAGOMES00" and rows[18]["label"] == "PAGOMES18"
