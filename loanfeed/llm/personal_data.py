@@ -27,7 +27,7 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     "name": r"(?=[DFHMPS])\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Mlle|Sr|Sra)\.? \p{Lu}\p{Ll}{1,30}(?: \p{Lu}\p{Ll}{1,30})?+",
-    "number": r"(?<![0-9A-Za-z.+-])[0-9](?:[ .-]?[0-9]){6,18}(?![ .-]?[0-9A-Za-z])",
+    "number": r"(?<![0-9A-Za-z.+-])[0-9](?:[ .-]?[0-9]){6,18}(?![0-9A-Za-z]|[.-][0-9]|\x20[0-9]++(?![A-Za-z]))",
 }
 #: What a text must hold to have a match of the kind at all. Most texts lack it, and finding that out is cheap.
 MARKS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+", "name": "[DFHMPS]", "number": "[0-9]"}

@@ -55,6 +55,14 @@ def test_names_in_context_are_added_and_other_numbers_are_not(spark):
     assert red[30] == texts[30] and red[60] == "[EMAIL]"
 
 
+def test_numbers_are_found_before_a_word(spark):
+    texts = ["phone 555-123-4567 today", "phone 555-123-4567 24h a day", "phone 555-123-4567x", "phone 5551234567" + "1" * 12 + " today"]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts * 30)], "doc_id long, text string")
+    found = personal_data.personal_spans(docs, personal_data.learn_spans(docs))
+    red = {r["doc_id"]: r["t"] for r in found.select("doc_id", personal_data.redact(F.col("text"), F.col("spans")).alias("t")).collect()}
+    assert [red[k] for k in range(4)] == ["phone [NUMBER] today", "phone [NUMBER] 24h a day", *texts[2:]]
+
+
 def test_redaction_joins_overlapping_spans(spark):
     spans = "array<struct<kind: string, start: int, end: int>>"
     rows = [(1, "é23456789", [("ip", 4, 6), ("card", 1, 5), ("phone", 6, 7)]), (2, "abc", []), (3, None, [])]
