@@ -1,8 +1,9 @@
 """Personal data in texts: fixed formats, and doubtful spans judged by weak supervision.
 
 E-mail addresses, IP addresses, card numbers and phone numbers in international form are found by
-pattern and arithmetic alone. Names after a title and other long numbers are candidates: three labelers
-(a pattern, a gazetteer and the words before the span) each vote personal, not personal, or nothing.
+pattern and arithmetic alone. Names after a title, frequent given names with a surname, and other long
+numbers are candidates: three labelers (a pattern, a gazetteer and the words before the span) each vote
+personal, not personal, or nothing.
 Expectation-maximisation estimates from the votes' agreement how reliable each labeler is, and with the
 estimated labels trains a small classifier over each span's votes and shape, which has the last word.
 
@@ -19,6 +20,42 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame, functions as F
 
 KINDS = ("email", "ip", "card", "phone", "name", "number")
+
+#: Frequent given names and surnames, in lower case.
+GIVEN_NAMES = """
+alejandro alexander alice amélie ana andrea andreas andrew angela anna anne anthony antoine antonio barbara beatriz ben benjamin birgit
+brigitte camille carlos carmen caroline catherine charles christina christine christoph christopher claire claudia cristina céline daniel
+daniela david deborah diego dieter dominique donald edward elena elizabeth emily emma eric eva fernando florian francisco franz
+francois françois françoise frédéric gabriel george gérard günther hannah hans heike heinz helen helga helmut henri inés isabel isabelle
+jacques james jan jane javier jean jennifer jessica jürgen joan johann johannes john jonas jonathan jorge jose joseph josé juan julia
+julie julien karen karin karl katharina kenneth kevin klaus laura laurent lena linda lisa louis louise luca lucas lucía luis lukas manfred
+manuel marco margaret maria marie mario mark markus marta martin martina mary maría matthew matthias max michael michel michelle miguel
+monika nancy nathalie nicolas nicole olivier pablo pascal patricia patrick paul paula pedro peter petra philippe pierre rafael raquel
+rebecca richard robert ronald ruth sabine samuel sandra sara sarah sebastian sergio simon sofía sophie stefan stephanie stephen steven
+stéphane susan susanne sylvie thierry thomas timothy ursula uwe valérie véronique walter werner william wolfgang álvaro ángel élodie éric
+""".split()
+SURNAMES = """
+anderson bauer becker bernard brown davis dubois durand fernández fischer garcia garcía gonzalez gonzález gómez hernández hoffmann johnson
+jones koch laurent lefebvre leroy lopez lópez martin martinez martín martínez meyer miller moreau moreno mueller muller muñoz müller perez
+petit pérez richter rodriguez rodríguez romero roux ruiz sanchez schmidt schneider schulz schäfer simon smith sánchez taylor thomas torres
+wagner weber williams wilson wolf álvarez
+""".split()
+
+
+def _any_of(names: list[str]) -> str:
+    """An expression for the capitalised names that looks at each first letter once."""
+    rests: dict[str, list[str]] = defaultdict(list)
+    for name in sorted(set(names), reverse=True):  # a longer name comes before its own beginning
+        rests[name[0].upper()].append(name[1:])
+    return "(?:" + "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in rests.items()) + r")(?!\p{L})"
+
+
+TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Mlle|Sr|Sra)\.?\x20"
+GIVEN = _any_of(GIVEN_NAMES)
+NAME_START = r"(?=\p{Lu})(?<![\p{L}\p{N}_])"
+#: Given names, perhaps initials and words such as "von", a surname that may be a double one, and a second surname if it is frequent.
+FULL_NAME = (rf"{GIVEN}(?:[ -]{GIVEN}){{0,3}}(?:\x20\p{{Lu}}\.){{0,2}}\x20(?:(?:da|de|del|der|di|du|la|le|van|von|zu)\x20){{0,2}}"
+             rf"(?:\p{{Lu}}['’])?\p{{Lu}}\p{{L}}{{1,30}}+(?:-\p{{Lu}}\p{{L}}{{1,30}}+)?+(?:\x20(?:y\x20)?{_any_of(SURNAMES)})?+")
 # Atomic groups and look-behinds keep the time linear on long runs of one kind of character: a match can
 # only begin where such a run begins, or where the last match ended (\G).
 PATTERNS = {
@@ -26,20 +63,17 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "name": r"(?=[DFHMPS])\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Mlle|Sr|Sra)\.? \p{Lu}\p{Ll}{1,30}(?: \p{Lu}\p{Ll}{1,30})?+",
+    "name": rf"{NAME_START}(?:(?:{TITLE})?{FULL_NAME}|{TITLE}\p{{Lu}}\p{{Ll}}{{1,30}}(?: \p{{Lu}}\p{{Ll}}{{1,30}})?+)",
     "number": r"(?<![0-9A-Za-z.+-])[0-9](?:[ .-]?[0-9]){6,18}(?![0-9A-Za-z]|[.-][0-9]|\x20[0-9]++(?![A-Za-z]))",
 }
 #: What a text must hold to have a match of the kind at all. Most texts lack it, and finding that out is cheap.
-MARKS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+", "name": "[DFHMPS]", "number": "[0-9]"}
+MARKS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+", "name": rf"{NAME_START}(?:{TITLE}|{GIVEN}[ -])", "number": "[0-9]"}
 SPAN_FIELDS = "kind: string, start: int, end: int"
 BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2}|(?<=0))"
 
-#: Frequent given names and surnames; card and calling prefixes are digits.
-NAMES = """
-anna antonio carlos carmen charles christine claire daniel david elena emma francois garcia hans james jean john jones jose
-juan julia julien karl klaus laura linda luis marie maria mark martin martinez mary michael miguel mueller muller müller patricia paul
-peter pierre robert schmidt schneider sophie susan thomas weber william wolfgang
-""".split()
+#: What turns a name into that of a place or an organisation, as its last word or the next one.
+NAMED_AFTER = (r"(?i:airport|allee|avenida|avenue|bridge|calle|church|college|foundation|fundación|gmbh|hospital|inc|institut|institute|kirche|"
+               r"ltd|museum|park|platz|road|school|schule|square|station|stiftung|strasse|straße|street|universidad|universität|university)(?!\p{L})")
 PERSONAL_CONTEXT = r"(?i)(?:account|call|card|cell|contact|fax|iban|konto|mobile|m[oó]vil|passport|phone|ssn|tel[eé]?\w*|handy)\W*(?:\w+\W+)?$"
 OTHER_CONTEXT = r"(?i)(?:article|build|chapter|isbn|issn|item|lot|model|order|page|part|release|serial|sku|version|vol\w*)\W*(?:\w+\W+)?$"
 CONTEXT_CHARS = 32
@@ -97,8 +131,10 @@ def candidates(text: Column, fixed: Column) -> Column:
         context = F.when(before.rlike(PERSONAL_CONTEXT), 1).when(before.rlike(OTHER_CONTEXT), 0).otherwise(-1)
         digits = _digits(m["match"])
         if kind == "name":
-            known = F.exists(F.split(F.lower(m["match"]), "[ .]+"), lambda w: w.isin(NAMES))
-            votes = (F.lit(1), F.when(known, 1).otherwise(-1), context)
+            known = F.exists(F.split(F.lower(m["match"]), "[ .-]+"), lambda w: w.isin(*GIVEN_NAMES, *SURNAMES))
+            after = F.substring(text, m["end"] + 1, F.lit(CONTEXT_CHARS))
+            other = ~m["match"].rlike(f"^{TITLE}") & (m["match"].rlike(f"[ -]{NAMED_AFTER}$") | after.rlike(f"^[ -]{NAMED_AFTER}"))
+            votes = (F.when(other, 0).otherwise(1), F.when(other, 0).when(known, 1).otherwise(-1), context)
             shape = F.concat(F.lit("name "), F.size(F.split(m["match"], " ")).cast("string"))
         else:
             grouped = m["match"].rlike(r"^(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{3}[-. ][0-9]{3}[-. ][0-9]{4}|0[0-9]{1,4}[ -][0-9 -]{5,})$")

@@ -63,6 +63,16 @@ def test_numbers_are_found_before_a_word(spark):
     assert [red[k] for k in range(4)] == ["phone [NUMBER] today", "phone [NUMBER] 24h a day", *texts[2:]]
 
 
+def test_names_without_a_title_are_found(spark):
+    # Made-up people.
+    texts = ["please contact Maria Garcia today", "then Hans-Peter von Weber left", "and María García López came", "Ask Dr. Anna Maria Schmidt, please",
+             "the John Brown University opened", "in Paul Street", "Maria went to Berlin", "Annabel Lee"]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts * 30)], "doc_id long, text string")
+    found = personal_data.personal_spans(docs, personal_data.learn_spans(docs))
+    red = {r["doc_id"]: r["t"] for r in found.select("doc_id", personal_data.redact(F.col("text"), F.col("spans")).alias("t")).collect()}
+    assert [red[k] for k in range(8)] == ["please contact [NAME] today", "then [NAME] left", "and [NAME] came", "Ask [NAME], please", *texts[4:]]
+
+
 def test_redaction_joins_overlapping_spans(spark):
     spans = "array<struct<kind: string, start: int, end: int>>"
     rows = [(1, "é23456789", [("ip", 4, 6), ("card", 1, 5), ("phone", 6, 7)]), (2, "abc", []), (3, None, [])]
