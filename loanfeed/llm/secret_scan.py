@@ -29,21 +29,27 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+")
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Windows are judged by the first class that holds all of their characters."""
+    """A window is as random as a key if it reaches the threshold of any class that holds all of its characters."""
 
     name: str
     characters: frozenset[str]
     threshold: float  # bits a character, over a full window
+    changes: int = 0  # least changes between digits and other characters in the window
 
 
 #: Digits alone reach at most log2(10) = 3.3 bits and are no secrets by themselves. Words reach about 3.7
-#: bits in a window of 20; random letters and digits lie near 4.
+#: bits in a window of 20; random letters and digits lie near 4. Keys of one letter case often stay below that,
+#: but change between letters and digits more often than words with a number do.
 CLASSES = (
     CharacterClass("hex", frozenset("0123456789abcdef"), 3.0),
     CharacterClass("hex", frozenset("0123456789ABCDEF"), 3.0),
     CharacterClass("base64", frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"), 3.8),
+    CharacterClass("base36", frozenset("abcdefghijklmnopqrstuvwxyz0123456789"), 3.4, 4),
+    CharacterClass("base36", frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), 3.4, 4),
 )
 WINDOW = 20
+#: Words of four letters or more, each with a number; classes that ask for changes pass them over.
+NUMBERED_WORDS = re.compile(r"[0-9]{0,4}+(?:[A-Za-z]{4,}+[0-9]{1,4}+)+(?:[A-Za-z]{4,}+)?")
 
 #: Strings of key characters that are no secrets: names, paths and rules made of words, UUIDs, version tags, runs of one kind.
 ALLOWED = tuple(re.compile(p) for p in (
@@ -55,19 +61,21 @@ ALLOWED = tuple(re.compile(p) for p in (
 ))
 
 
-def most_random_window(text: str, characters: frozenset[str], size: int = WINDOW) -> float:
+def most_random_window(text: str, characters: frozenset[str], size: int = WINDOW, least_changes: int = 0) -> float:
     """The greatest entropy, in bits a character, of a window of `size` characters that all lie in `characters`.
 
-    0 if there is no such window. The sum of c * log2(c) over the window's counts is kept up to date.
+    Windows with fewer than `least_changes` changes between digits and other characters don't count. 0 if there is
+    no such window. The sum of c * log2(c) over the window's counts is kept up to date.
     """
     counts: dict[str, int] = {}
     total = best = 0.0
-    start = 0
+    start = changes = 0
     for end, c in enumerate(text):
         if c not in characters:
             counts.clear()
-            total, start = 0.0, end + 1
+            total, start, changes = 0.0, end + 1, 0
             continue
+        changes += end > start and c.isdigit() != text[end - 1].isdigit()
         n = counts.get(c, 0)
         counts[c] = n + 1
         total += (n + 1) * log2(n + 1) - (n * log2(n) if n else 0.0)
@@ -77,7 +85,8 @@ def most_random_window(text: str, characters: frozenset[str], size: int = WINDOW
             counts[old] = n - 1
             total -= n * log2(n) - ((n - 1) * log2(n - 1) if n > 1 else 0.0)
             start += 1
-        if end - start == size - 1:
+            changes -= old.isdigit() != text[start].isdigit()
+        if end - start == size - 1 and changes >= least_changes:
             best = max(best, log2(size) - total / size)
     return best
 
@@ -87,7 +96,10 @@ def is_random(text: str) -> bool:
     if any(p.fullmatch(text) for p in ALLOWED):
         return False
     digits = sum(c.isdigit() for c in text)
-    return 0 < digits < len(text) and any(most_random_window(text, c.characters) >= c.threshold for c in CLASSES)
+    if not 0 < digits < len(text):
+        return False
+    classes = [c for c in CLASSES if not c.changes] if NUMBERED_WORDS.fullmatch(text) else CLASSES
+    return any(most_random_window(text, c.characters, WINDOW, c.changes) >= c.threshold for c in classes)
 
 
 def find(text: str | None) -> list[tuple[str, int, int]]:

@@ -114,6 +114,17 @@ def test_random_strings_are_secrets_and_words_are_not(spark):
     assert got == {1: [("entropy", 4, 44)], 2: [], 3: [], 4: []}
 
 
+def test_short_keys_of_one_letter_case_are_secrets():
+    # Made-up keys.
+    rnd = random.Random(10)
+    for letters, shares in (("abcdefghijklmnopqrstuvwxyz0123456789", (0.93, 0.97, 0.99)), ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", (0.83, 0.91, 0.97))):
+        for size, share in zip((20, 24, 32), shares, strict=True):
+            keys = ["".join(rnd.choices(letters, k=size)) for _ in range(1000)]
+            assert sum(map(secret_scan.is_random, keys)) > 1000 * share, (letters, size)
+    plain = ["internationalization2024", "version12release3version4", "aaaa1111bbbb2222cccc3333", "20240131t120000z20240201"]
+    assert not any(secret_scan.is_random(t) for t in plain)
+
+
 def test_window_entropy_equals_a_count_of_each_window():
     from collections import Counter
     from math import log2
