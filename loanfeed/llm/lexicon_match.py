@@ -7,6 +7,8 @@ of equal parts tells how alike two texts are.
 
 The lexicon is small however large the corpus is: a term must occur in a fixed share of all texts, and a
 text of n distinct terms can support only so many, so that at most (mean n) / `least_share` terms qualify.
+A language or subject that few texts share has hardly a term there, so texts with few terms of the lexicon
+are known by others of their own as well.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
 PARTS = 64
+FEW = 8  # a text with fewer terms of the lexicon is known by others too
 NOTHING = 42  # the hash of an empty list, which is the hash's seed
 
 
@@ -32,19 +35,27 @@ def lexicon(docs: DataFrame, text: str = "text", least_share: float = 0.02, most
 
 
 def fingerprint(text: Column, lexicon: list[int], seed: int = 0) -> Column:
-    """`PARTS` hashes for a text column. A text without any term of the lexicon is known by all its terms instead."""
+    """`PARTS` hashes for a text column.
+
+    A text with n terms of the lexicon, fewer than `FEW`, is known by a share of (FEW - n) / FEW of its other terms
+    as well: by all if n is 0. The share is chosen by hash, so an edit that changes n by one leaves most of them.
+    """
     known = F.split(F.lit(",".join(map(str, lexicon))), ",").cast("array<bigint>") if lexicon else F.array().cast("array<bigint>")
 
     def parts(own: Column) -> Column:
         return F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.xxhash64(F.filter(own, lambda t: F.pmod(t, F.lit(PARTS)) == part)))
 
     # The intersection comes in the order of its first side, which is sorted.
-    chosen = F.transform(F.array(terms(text, seed)), lambda t: _or_all(F.array_intersect(known, t), t))
+    chosen = F.transform(F.array(terms(text, seed)), lambda t: _with_own(F.array_intersect(known, t), t))
     return F.element_at(F.transform(chosen, parts), 1)
 
 
-def _or_all(some: Column, every: Column) -> Column:
-    return F.when(F.size(some) > 0, some).otherwise(F.array_sort(every))
+def _with_own(some: Column, every: Column) -> Column:
+    def filled(found: Column) -> Column:
+        own = F.filter(every, lambda t: F.pmod(F.shiftright(t, 32), F.lit(FEW)) >= F.size(found))
+        return F.when(F.size(found) >= FEW, found).otherwise(F.array_sort(F.array_union(found, own)))
+
+    return F.element_at(F.transform(F.array(some), filled), 1)
 
 
 def likeness(a: Column, b: Column) -> Column:

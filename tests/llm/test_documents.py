@@ -103,6 +103,17 @@ def test_rules_keep_prose_and_name_what_fails(spark):
     assert got == {1: [], 2: ["many_symbols", "no_stop_words"], 3: ["upper_case"], 4: ["too_short"]}
 
 
+def test_texts_of_a_rare_language_have_fingerprints_of_their_own(spark):
+    # Made-up words: 1 % of the texts share only the year with the others.
+    rnd = random.Random(6)
+    texts = [" ".join(rnd.choices([f"w{i}" for i in range(400)], k=40)) + " 2024" * (k % 20 == 0) for k in range(594)]
+    rare = [" ".join(rnd.choices([f"r{i}" for i in range(400)], k=40)) + " 2024" for _ in range(6)]
+    known = lexicon_match.lexicon(_docs(spark, list(enumerate(texts + rare))))
+    edited = [t.rsplit(" ", 11)[0] + " 2024" for t in rare]
+    got = _docs(spark, list(enumerate(rare + edited))).select("doc_id", lexicon_match.fingerprint(F.col("text"), known).alias("f")).collect()
+    assert len({tuple(r["f"]) for r in got}) == 12
+
+
 def test_edited_copies_are_nearer_than_other_documents(spark):
     rnd = random.Random(5)
     words = [f"w{i}" for i in range(400)]
