@@ -1,6 +1,6 @@
 """One job for each operator over a folder of tables: `(spark, root)` to a DataFrame.
 
-`root` holds `documents`, `labels` and `conversations` as Parquet. Jobs that learn keep every third document
+`root` holds `documents`, `labels`, `conversations`, `embeddings` and `benchmark` as Parquet. Jobs that learn keep every third document
 out, by a checksum of its id, and mark those rows `held_out`, so that results can be judged on them.
 """
 
@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from loanfeed.llm import (chat_format, language_id, lexicon_match, personal_data, quality_classifier, quality_rules, secret_scan,
-                          sentencepiece_codec, simhash, source_mix)
+from loanfeed.llm import (chat_format, fill_in_middle, language_id, lexicon_match, permutation_index, personal_data, quality_classifier,
+                          quality_rules, ranked_search, secret_scan, sentencepiece_codec, simhash, source_mix)
 from loanfeed.llm.text_arrays import use_small_batches
 
 
@@ -106,3 +106,22 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, root: str) -> DataFrame:
     """Maximal conversations as training text."""
     return chat_format.format_chats(_table(spark, root, "conversations"))
+
+
+def documents_for_infilling(spark: SparkSession, root: str) -> DataFrame:
+    """Every document cut at two line ends and rearranged for fill-in-the-middle training, by checksum."""
+    cut = fill_in_middle.fill_in_middle(_table(spark, root, "documents"), plain_percent=0, spm_percent=50, seed=7)
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return cut.select("doc_id", "n", "form", F.length("prefix").cast("long").alias("prefix_chars"), F.length("middle").cast("long").alias("middle_chars"),
+                      F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth one."""
+    vectors = _table(spark, root, "embeddings")
+    return permutation_index.nearest_vectors(vectors.where("vec_id % 20 = 0"), vectors, 20)
+
+
+def documents_for_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), 50)
