@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanfeed.operators import risk
-from loanfeed.operators import aging, delinquency, delivery, dues, history, monitoring, movements, payments, portfolio, profile, quality
+from loanfeed.operators import (aging, delinquency, delivery, dues, history, lifetime, monitoring, movements, payments, pickup, portfolio,
+                                profile, quality, waterfall)
 from loanfeed.plans import report as report_plan
 from loanfeed.plans import delivery as delivery_plan
 from loanfeed.plans.delivered_state import DeliveredState
@@ -248,6 +249,25 @@ def installment_status_mix(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.installment_status_mix(Ledger(spark, root).installments)
 
 
+def payment_waterfall(spark: SparkSession, root: str) -> DataFrame:
+    """Which payment line pays how much of which installment, oldest debt first."""
+    checkpoint_root(spark)
+    led = Ledger(spark, root)
+    return waterfall.payment_waterfall(led.payments, led.installments)
+
+
+def loan_effective_rates(spark: SparkSession, root: str) -> DataFrame:
+    """The yearly rate that each borrower really pays."""
+    led = Ledger(spark, root)
+    return lifetime.loan_effective_rates(led.loans, led.installments)
+
+
+def first_default_survival(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Share of each product's loans still free of default at each age."""
+    c = Context(spark, root, as_of)
+    return lifetime.first_default_survival(c.ledger.loans, c.as_of)
+
+
 # --- data quality -------------------------------------------------------------
 
 
@@ -263,6 +283,11 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return quality.customer_identity_clusters(Ledger(spark, root).customers)
 
 
+def identity_typo_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose identifiers differ by a single typing error."""
+    return quality.identity_typo_pairs(Ledger(spark, root).customers)
+
+
 def report_exclusions(spark: SparkSession, root: str) -> DataFrame:
     led = Ledger(spark, root)
     return quality.report_exclusions(led.loans, led.products, led.frequencies, led.customers)
@@ -306,6 +331,18 @@ def loan_running_balance(spark: SparkSession, root: str) -> DataFrame:
     return movements.loan_running_balance(Ledger(spark, root).movements)
 
 
+def movement_pickup(spark: SparkSession, root: str, service_id: int = 1) -> DataFrame:
+    """Which poll of a service picked up each movement, and how long the movement waited."""
+    led = Ledger(spark, root)
+    return pickup.movement_pickup(led.movements, led.service_runs, service_id)
+
+
+def balance_history(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """What each loan owed at the end of any past day, as periods of one balance."""
+    c = Context(spark, root, as_of)
+    return movements.balance_history(c.ledger.loans, c.ledger.movements, c.as_of)
+
+
 # --- run log -------------------------------------------------------------------
 
 
@@ -443,6 +480,11 @@ def delinquency_roll_rates(spark: SparkSession, root: str) -> DataFrame:
     return history.delinquency_roll_rates(Ledger(spark, root).loan_month_ends)
 
 
+def delinquency_projection(spark: SparkSession, root: str, months: int = 12) -> DataFrame:
+    """Loans and principal expected in each days-past-due bucket over the coming months."""
+    return history.delinquency_projection(Ledger(spark, root).loan_month_ends, months)
+
+
 # --- reconciliation and enquiries ---------------------------------------------------
 
 

@@ -58,6 +58,34 @@ def delinquency_roll_rates(month_ends: DataFrame) -> DataFrame:
     )
 
 
+BUCKETS = ("current", "1-30", "31-60", "61-90", "91+", GONE)
+
+
+def delinquency_projection(month_ends: DataFrame, months: int = 12) -> DataFrame:
+    """Loans and principal expected in each bucket over the coming months, if loans keep moving as they did.
+
+    The moves of all months together give one rate for each pair of buckets, and the newest month end is carried
+    forward by them. Both come out of Spark as a few rows; the steps over six buckets are plain arithmetic.
+    """
+    rates = {b: {b: 1.0} for b in BUCKETS}
+    moves = delinquency_roll_rates(month_ends).groupBy("from_bucket", "to_bucket").agg(F.sum("loans").alias("loans")).collect()
+    for start in {r["from_bucket"] for r in moves}:
+        own = {r["to_bucket"]: r["loans"] for r in moves if r["from_bucket"] == start}
+        rates[start] = {b: n / sum(own.values()) for b, n in own.items()}
+    rows = month_rows(month_ends)
+    newest = rows.agg(F.max("month_end")).first()[0]
+    now = rows.filter(F.col("month_end") == F.lit(newest)).groupBy(past_due_bucket(F.col("days_past_due")).alias("bucket")).agg(
+        F.count(F.lit(1)).cast("double").alias("loans"), F.coalesce(F.sum("principal_balance"), F.lit(0)).cast("double").alias("principal"))
+    state = {b: (0.0, 0.0) for b in BUCKETS} | {r["bucket"]: (r["loans"], r["principal"]) for r in now.collect()}
+    found = []
+    for ahead in range(months + 1 if newest else 0):
+        found += [(ahead, b, *state[b]) for b in BUCKETS]
+        state = {b: tuple(sum(state[a][i] * rates[a].get(b, 0.0) for a in BUCKETS) for i in (0, 1)) for b in BUCKETS}
+    projected = month_ends.sparkSession.createDataFrame(found, "months_ahead int, bucket string, loans double, principal_balance double")
+    return projected.select("months_ahead", F.last_day(F.add_months(F.lit(newest).cast("date"), F.col("months_ahead"))).alias("month_end"),
+                            "bucket", "loans", "principal_balance")
+
+
 RECENT_MONTHS = (1, 3, 6, 12)
 
 

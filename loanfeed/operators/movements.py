@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType
 
-from loanfeed.functions.columns import as_date, days_between, norm_code
+from loanfeed.functions.columns import as_date, days_between, from_cents, norm_code, to_cents
+from loanfeed.functions.scan import starts_up_to
 from loanfeed.sources.schemas import TOTAL
 
 RUNNING = DecimalType(20, 2)
@@ -143,16 +145,6 @@ def range_starts(movements: DataFrame, split_rows: int) -> DataFrame:
     return ids.select("loan_id", starts.alias("_starts")).filter(F.size("_starts") > 0)
 
 
-def starts_up_to(starts: Column, movement_id: Column) -> Column:
-    """How many of the sorted ``starts`` are at most ``movement_id``, by binary search."""
-    strides = F.array(*[F.lit(1 << k) for k in reversed(range(24))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda at, stride: F.when(F.try_element_at(starts, at + stride) <= movement_id, at + stride).otherwise(at),
-    )
-
-
 def loan_running_balance(movements: DataFrame, split_rows: int = 1_000_000) -> DataFrame:
     """Per movement: its position within the loan and the loan's running balance.
 
@@ -206,3 +198,31 @@ def loan_running_balance(movements: DataFrame, split_rows: int = 1_000_000) -> D
         (F.row_number().over(within) + cnt_before).cast(LongType()).alias("movement_seq"),
         (F.sum("signed").over(running) + sum_before).cast(RUNNING).alias("running_balance"),
     )
+
+
+def balance_history(loans: DataFrame, movements: DataFrame, as_of: dt.date) -> DataFrame:
+    """What each loan owed over time, as periods of one balance: from today's balance back through the movements since.
+
+    Movements are summed per loan and day first, so a loan has at most one row per calendar day when its days are
+    put in order, however many movements it has. The earliest period has no beginning.
+    """
+    d = as_date(as_of)
+    parts = [c for c in loans.columns if c.startswith(("cap_", "int_", "pen_"))]
+    owed = reduce(lambda a, b: a + b, [F.coalesce(F.col(c), F.lit(0)) for c in parts]).cast(RUNNING)
+    signed = nature_sign(F.col("nature")) * F.coalesce(to_cents("amount"), F.lit(0))
+    daily = movements.filter(F.col("op_date") <= d).groupBy("loan_id", "op_date").agg(F.sum(signed).alias("_change")).filter("_change <> 0")
+    later = Window.partitionBy("loan_id").orderBy(F.col("op_date").desc())
+    # Each day with a change ends the period before it; one more row stands for the period that is still running.
+    ends = daily.select(
+        "loan_id",
+        F.date_sub("op_date", 1).alias("valid_to"),
+        F.lead("op_date").over(later).alias("valid_from"),
+        F.sum("_change").over(later.rowsBetween(Window.unboundedPreceding, 0)).alias("_since"),
+    )
+    newest = daily.groupBy("loan_id").agg(F.max("op_date").alias("valid_from"))
+    balances = loans.select("loan_id", owed.alias("_owed"))
+    running = balances.join(newest, "loan_id", "left").select("loan_id", "valid_from", d.alias("valid_to"), F.col("_owed").alias("balance"))
+    past = balances.join(ends, "loan_id").select(
+        "loan_id", "valid_from", "valid_to", (F.col("_owed") - from_cents("_since")).cast(RUNNING).alias("balance")
+    )
+    return running.unionByName(past)

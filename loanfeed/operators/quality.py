@@ -145,6 +145,35 @@ def customer_identity_clusters(customers: DataFrame, max_rounds: int | None = No
     return everyone.join(labels, "customer_id").join(clusters, "component").select("customer_id", "cluster_id", "cluster_size")
 
 
+def identity_typo_pairs(customers: DataFrame) -> DataFrame:
+    """Pairs of customers whose identifiers differ by one character inserted, removed or replaced.
+
+    Every distinct value is posted under what is left of it without one character. Values of one length that share
+    such a rest, taken at the same place, differ by a replaced character; a value equal to the rest of another lacks one of its
+    characters. All that meets is a pair of the result, and each pair of values meets once.
+    """
+    fields = ("tax_id", "national_id", "external_person_id")
+    named = F.array(*[F.struct(F.lit(c).alias("identifier"), normalised_identity(c).alias("value")) for c in fields])
+    held = customers.select("customer_id", F.explode(named).alias("_id")).select("_id.*", "customer_id").filter("value IS NOT NULL AND customer_id IS NOT NULL")
+    values = held.select("identifier", "value").distinct()
+    without = "concat(substring(value, 1, place - 1), substring(value, place + 1))"
+    rests = values.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("value")))).withColumn("rest", F.expr(without))
+    replaced = rests.alias("a").join(rests.alias("b"), ["identifier", "place", "rest"]).filter("a.value < b.value").select("identifier", "a.value", F.col("b.value").alias("_other"))
+    shorter = values.withColumnRenamed("value", "rest")
+    removed = rests.select("identifier", "value", "rest").distinct().join(shorter, ["identifier", "rest"]).select("identifier", "value", F.col("rest").alias("_other"))
+    near = replaced.unionByName(removed)
+    other = held.select("identifier", F.col("value").alias("_other"), F.col("customer_id").alias("_other_id"))
+    pairs = near.join(held, ["identifier", "value"]).join(other, ["identifier", "_other"]).filter("customer_id <> _other_id")
+    first = F.col("customer_id") < F.col("_other_id")
+    return pairs.select(
+        "identifier",
+        F.least("customer_id", "_other_id").alias("customer_id"),
+        F.greatest("customer_id", "_other_id").alias("other_customer_id"),
+        F.when(first, F.col("value")).otherwise(F.col("_other")).alias("value"),
+        F.when(first, F.col("_other")).otherwise(F.col("value")).alias("other_value"),
+    )
+
+
 # Reasons an open loan gets no balance record, in the order they are tested.
 EXCLUSION_REASONS = ("unknown_product", "unknown_frequency", "missing_customer")
 
