@@ -17,7 +17,6 @@ from loanfeed.operators import (aging, delinquency, delivery, dues, history, lif
                                 profile, quality, waterfall)
 from loanfeed.plans import report as report_plan
 from loanfeed.plans import delivery as delivery_plan
-from loanfeed.plans.delivered_state import DeliveredState
 from loanfeed.plans.incremental import incremental_report, select_loans
 from loanfeed.session import checkpoint_root, scratch_path
 from loanfeed.sources.ledger import Ledger, business_context as _business_context
@@ -382,11 +381,11 @@ def audit_summary(spark: SparkSession, root: str) -> DataFrame:
     return delivery.audit_summary(Ledger(spark, root).delivery_responses)
 
 
-def audit_records(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
-    """Builds an audit entry per feed reply and appends them to a fresh audit table; returns the table."""
+def audit_records(spark: SparkSession, root: str, now: dt.datetime | None = None, target: str | None = None) -> DataFrame:
+    """Builds an audit entry per feed reply and appends them to the audit table in ``target``, a new one unless given; returns the table."""
     responses = delivery.at_endpoint(Ledger(spark, root).delivery_responses, delivery.FEED_ENDPOINT)
     entries = delivery.audit_records(responses, now or dt.datetime.now())
-    return delivery.append_audit(entries, scratch_path(spark, "audit"))
+    return delivery.append_audit(entries, target or scratch_path(spark, "audit"))
 
 
 def delivery_status_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -404,9 +403,9 @@ def approx_delivery_latency_percentiles(spark: SparkSession, root: str) -> DataF
 # --- written outputs: snapshot, payload export, delivered state ------------------
 
 
-def ledger_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
-    """Loads the ledger into a fresh folder under the shared checkpoint root; returns counts."""
-    return load_snapshot(spark, root, scratch_path(spark, "snapshot"))
+def ledger_snapshot_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Loads the ledger into ``target``, a fresh folder under the shared checkpoint root unless given; returns counts."""
+    return load_snapshot(spark, root, target or scratch_path(spark, "snapshot"))
 
 
 def balance_payload_export(spark: SparkSession, root: str) -> DataFrame:
@@ -416,11 +415,14 @@ def balance_payload_export(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema("key STRING, payload STRING").json(path)
 
 
-def delivered_state_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merges the feed's accepted replies into a fresh state table and returns its current state."""
-    state = DeliveredState(spark, scratch_path(spark, "delivered_state"))
-    state.merge(Ledger(spark, root).delivery_responses)
-    return state.current()
+def delivered_state_upsert(spark: SparkSession, root: str, last: str | None = None, target: str | None = None) -> DataFrame:
+    """Merges the feed's accepted replies into the state stored in ``last``, if any, and returns the newest document of each loan.
+
+    The merged state is written to ``target``, a new folder under the shared checkpoint root unless given; pass it as ``last`` next time.
+    """
+    path = target or scratch_path(spark, "delivered_state")
+    delivery.merge_accepted(Ledger(spark, root).delivery_responses, spark.read.parquet(last) if last else None).write.parquet(path)
+    return delivery.delivered_documents(spark.read.parquet(path))
 
 
 # --- streams (run to the end of the available input) ------------------------------

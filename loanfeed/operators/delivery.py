@@ -247,3 +247,24 @@ def accepted_state(responses: DataFrame, feed_endpoint: str = FEED_ENDPOINT) ->
         F.col("_latest.original_request").alias("payload"),
         "accepted_runs",
     )
+
+
+def merge_accepted(responses: DataFrame, last: DataFrame | None = None, feed_endpoint: str = FEED_ENDPOINT) -> DataFrame:
+    """The delivered state after more replies: one row per loan and run that delivered it (``last`` is the state before).
+
+    Only a loan's newest row keeps its document. Replies may come in any order and any number of times: a pair of loan and
+    run is one row however often it is merged.
+    """
+    accepted = at_endpoint(responses, feed_endpoint).filter(F.col("ok"))
+    rows = accepted.select("object_key", "run_id", F.col("finished_at").alias("delivered_at"), F.col("original_request").alias("payload"))
+    rows = rows if last is None else rows.unionByName(last)
+    once = rows.groupBy("object_key", "run_id").agg(F.max(F.struct("delivered_at", "payload")).alias("_doc")).select("object_key", "run_id", "_doc.*")
+    newest = once.groupBy(F.col("object_key").alias("_key")).agg(F.max(F.struct("delivered_at", "run_id")).alias("_newest"))
+    kept = F.when(F.struct("delivered_at", "run_id") == F.col("_newest"), F.col("payload"))
+    return once.join(newest, F.col("object_key").eqNullSafe(F.col("_key"))).select("object_key", "run_id", "delivered_at", kept.alias("payload"))
+
+
+def delivered_documents(merged: DataFrame) -> DataFrame:
+    """Per loan, the newest accepted document of a merged state and the number of runs that delivered the loan."""
+    per_key = merged.groupBy("object_key").agg(F.max(F.struct("delivered_at", "run_id", "payload")).alias("_latest"), F.count(F.lit(1)).alias("accepted_runs"))
+    return per_key.select("object_key", "_latest.*", "accepted_runs")

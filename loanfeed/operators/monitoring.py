@@ -47,6 +47,11 @@ def is_active(ts: Column, wake: dt.time = DEFAULT_WAKE, sleep: dt.time = DEFAULT
     return (minute >= F.lit(_minutes(wake))) & (minute < F.lit(_minutes(sleep)))
 
 
+def is_active_at(now: dt.datetime, wake: dt.time = DEFAULT_WAKE, sleep: dt.time = DEFAULT_SLEEP) -> bool:
+    """The same for a time on the driver."""
+    return _minutes(wake) <= _minutes(now.time()) < _minutes(sleep)
+
+
 def active_hour_ticks(runs: DataFrame, wake: dt.time = DEFAULT_WAKE, sleep: dt.time = DEFAULT_SLEEP) -> DataFrame:
     return runs.select("run_id", "service_id", "ts", is_active(F.col("ts"), wake, sleep).alias("active"))
 

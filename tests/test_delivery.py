@@ -10,8 +10,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from loanfeed.operators.delivery import FEED_ENDPOINT, accepted_state, at_endpoint
-from loanfeed.plans.delivered_state import DeliveredState
+from loanfeed.operators.delivery import FEED_ENDPOINT, accepted_state, delivered_documents, merge_accepted
 from loanfeed.plans.delivery import Outcome, deliver, to_payloads
 from loanfeed.plans.feed import run_feed
 from loanfeed.plans.incremental import CursorStore
@@ -23,6 +22,9 @@ from tests.conftest import data_dir
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+NOON = dt.datetime(2026, 6, 30, 12)
+
+
 class FakeEndpoint:
     """Answers by key: 0 -> timeout, 1 -> error, 2 -> HTTP 400, else 200. Made up for the test."""
 
@@ -72,14 +74,14 @@ def test_payload_round_trip_keeps_nulls_and_order(spark):
 
 def test_feed_run_moves_cursor_once_and_second_poll_is_empty(spark, scratch):
     led = Ledger(spark, data_dir("sf0.001"))
-    first = run_feed(spark, led, scratch, 1, FakeEndpoint(), concurrency=2)
+    first = run_feed(spark, led, scratch, 1, FakeEndpoint(), concurrency=2, now=NOON)
     sent = first.responses.count()
     assert sent > 0 and first.audit_responses.count() == sent
     keys = [r["object_key"] for r in first.responses.collect()]
     assert len(keys) == len(set(keys))
     cursor = CursorStore(spark, os.path.join(scratch, "cursor")).read()
     assert cursor > 0
-    second = run_feed(spark, led, scratch, 2, FakeEndpoint(), concurrency=2)
+    second = run_feed(spark, led, scratch, 2, FakeEndpoint(), concurrency=2, now=NOON)
     assert second.responses.count() == 0
     assert CursorStore(spark, os.path.join(scratch, "cursor")).read() == cursor
 
@@ -122,58 +124,37 @@ def test_cursor_window_selects_loans_and_high_water(spark):
     assert movement_high_water(t.movements, dt.date(2024, 3, 16)).first()["high_water"] is None
 
 
-def test_delivered_state_merge_is_idempotent(spark, scratch):
-    responses = Ledger(spark, data_dir("sf0.01")).delivery_responses
-    runs = [r["run_id"] for r in responses.select("run_id").distinct().orderBy("run_id").collect()]
-    half = runs[: len(runs) // 2]
-    state = DeliveredState(spark, scratch)
-    state.merge(responses.filter(F.col("run_id").isin(half)))
-    state.merge(responses)  # replays the first half too
-    once = sorted(map(tuple, state.current().collect()))
-    state.merge(responses)
-    assert sorted(map(tuple, state.current().collect())) == once
-    assert once == sorted(map(tuple, accepted_state(responses, FEED_ENDPOINT).collect()))
-
-
-@pytest.mark.parametrize("compact_every", [1, 3, 100])
-def test_delivered_state_merged_in_steps_matches_one_fold(spark, scratch, compact_every):
-    responses = Ledger(spark, data_dir("odd")).delivery_responses
-    runs = [r["run_id"] for r in responses.select("run_id").distinct().orderBy("run_id").collect()]
-    # Eight merges of consecutive runs; every run is merged once and some are replayed.
-    cuts = [runs[len(runs) * k // 8] for k in range(1, 8)] + [runs[-1] + 1]
-    state = DeliveredState(spark, os.path.join(scratch, f"every-{compact_every}"), compact_every=compact_every)
-    low = runs[0]
-    for step, high in enumerate(cuts):
-        batch = responses.filter((F.col("run_id") >= low) & (F.col("run_id") < high))
-        version = state.merge(batch)
-        # A delta version holds only the loans of its own runs.
-        written = spark.read.parquet(os.path.join(state.path, f"v={version:08d}", "docs"))
-        if version > 1 and (version - 1) % compact_every:
-            assert written.count() == accepted_state(batch, FEED_ENDPOINT).count()
-        if step % 3 == 1:
-            state.merge(responses.filter(F.col("run_id") < high))  # replays every run merged so far
-        low = high
-    want = sorted(map(tuple, accepted_state(responses, FEED_ENDPOINT).collect()))
-    assert sorted(map(tuple, state.current().collect())) == want
-    # Commits are filed under their base, so no commit folder outgrows one compaction cycle.
-    commits = os.path.join(state.path, "_commits")
-    for folder in os.listdir(commits):
-        files = [f for f in os.listdir(os.path.join(commits, folder)) if f.endswith(".parquet")]
-        assert 1 <= len(files) <= compact_every
-    accepted_runs = at_endpoint(responses, FEED_ENDPOINT).filter(F.col("ok") & F.col("run_id").isNotNull())
-    want_runs = sorted(r[0] for r in accepted_runs.select("run_id").distinct().collect())
-    assert sorted(r[0] for r in state.merged_runs().collect()) == want_runs
+def _merged(spark, parts, path):
+    """Merges the parts one after the other, each into a folder of its own, and returns the documents of the last state."""
+    last = None
+    for step, part in enumerate(parts):
+        merge_accepted(part, last).write.parquet(os.path.join(path, str(step)))
+        last = spark.read.parquet(os.path.join(path, str(step)))
+    return sorted(map(tuple, delivered_documents(last).collect()), key=str)
+
+
+def _folded(responses):
+    return sorted(map(tuple, accepted_state(responses, FEED_ENDPOINT).collect()), key=str)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_delivered_state_merged_in_steps_matches_one_fold(spark, scratch, dataset):
+    responses = Ledger(spark, data_dir(dataset)).delivery_responses
+    low, cut, high = responses.approxQuantile("run_id", [0.0, 0.5, 1.0], 0.0)
+    first, second = responses.filter(F.col("run_id") <= cut), responses.filter(F.col("run_id") > cut)
+    # The later half comes first, and everything is replayed in the end.
+    assert _merged(spark, [second, first, responses, responses], scratch) == _folded(responses)
 
 
 def test_failed_keys_are_sent_again_in_the_next_run(spark, scratch):
     from loanfeed.operators.delivery import failed_delivery_resend
 
     led = Ledger(spark, data_dir("sf0.001"))
-    first = run_feed(spark, led, scratch, 1, FakeEndpoint(), concurrency=2)
+    first = run_feed(spark, led, scratch, 1, FakeEndpoint(), concurrency=2, now=NOON)
     failed = failed_delivery_resend(first.responses)
     failed_keys = {r["object_key"] for r in failed.collect()}
     assert failed_keys and all(k % 10 in (0, 1, 2) for k in failed_keys)
-    second = run_feed(spark, led, scratch, 2, FakeEndpoint(), concurrency=2, resend=failed)
+    second = run_feed(spark, led, scratch, 2, FakeEndpoint(), concurrency=2, now=NOON, resend=failed)
     assert {r["object_key"] for r in second.responses.collect()} == failed_keys
 
 
@@ -191,26 +172,23 @@ def test_snapshot_load_stops_before_writing_when_a_source_is_missing(spark, scra
 def test_delivered_state_keeps_one_row_for_a_missing_key(spark, scratch):
     responses = Ledger(spark, data_dir("sf0.001")).delivery_responses
     feed = responses.filter(F.col("end_point") == FEED_ENDPOINT).filter(F.col("ok"))
-    first_run = feed.agg(F.min("run_id")).first()[0]
     # Replies without a key, made up for the test: one in an early run, one in a later one.
     one = feed.orderBy("run_id", "object_key").limit(1).withColumn("object_key", F.lit(None).cast("bigint"))
-    keyless = one.withColumn("run_id", F.lit(first_run).cast("bigint")).unionByName(
-        one.withColumn("run_id", F.lit(first_run + 10_000).cast("bigint"))
-    )
-    state = DeliveredState(spark, scratch, compact_every=100)
-    state.merge(feed.filter(F.col("run_id") == first_run).unionByName(keyless.filter(F.col("run_id") == first_run)))
-    state.merge(feed.unionByName(keyless))
-    everything = feed.unionByName(keyless)
-    got = sorted(map(tuple, state.current().collect()), key=str)
-    assert got == sorted(map(tuple, accepted_state(everything, FEED_ENDPOINT).collect()), key=str)
-    assert sum(1 for r in got if r[0] is None) <= 1
+    everything = feed.unionByName(one).unionByName(one.withColumn("run_id", F.col("run_id") + 10_000))
+    got = _merged(spark, [one, everything], scratch)
+    assert got == _folded(everything) and [r[4] for r in got if r[0] is None] == [2]
 
 
 def test_a_run_merged_in_two_parts_keeps_all_its_loans(spark, scratch):
     # Made-up replies of one run; the second merge repeats the first reply and adds another loan's.
     rows = [dict(run_id=1, finished_at=dt.datetime(2026, 6, 1, 8, k), object_key=k, original_request=f"doc {k}", end_point=FEED_ENDPOINT,
                  status_code=200, reason="OK", text="", message="", ok=True, elapsed_ms=1) for k in (1, 2)]
-    state = DeliveredState(spark, scratch)
-    for part in (rows[:1], rows, rows):
-        state.merge(frame(spark, "delivery_responses", part))
-    assert sorted((r["object_key"], r["payload"], r["accepted_runs"]) for r in state.current().collect()) == [(1, "doc 1", 1), (2, "doc 2", 1)]
+    got = _merged(spark, [frame(spark, "delivery_responses", part) for part in (rows[:1], rows, rows)], scratch)
+    assert [(r[0], r[3], r[4]) for r in got] == [(1, "doc 1", 1), (2, "doc 2", 1)]
+
+
+def test_feed_run_outside_active_hours_sends_nothing_and_keeps_the_cursor(spark, scratch):
+    led = Ledger(spark, data_dir("sf0.001"))
+    asleep = run_feed(spark, led, scratch, 1, FakeEndpoint(), concurrency=2, now=dt.datetime(2026, 6, 30, 23, 1))
+    assert asleep.responses.count() == 0 and CursorStore(spark, os.path.join(scratch, "cursor")).read() == 0
+    assert run_feed(spark, led, scratch, 2, FakeEndpoint(), concurrency=2, now=dt.datetime(2026, 6, 30, 23, 0)).responses.count() > 0

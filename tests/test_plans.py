@@ -63,24 +63,6 @@ def test_portfolio_figures_take_the_business_date_from_the_ledger(spark):
     assert ctx.as_of == dt.date(2026, 6, 30)
 
 
-def test_delivered_state_read_passes_untouched_loans_without_a_shuffle(spark, scratch):
-    from pyspark.sql import functions as F
-
-    from loanfeed.plans.delivered_state import DeliveredState
-
-    responses = Ledger(spark, data_dir("sf0.001")).delivery_responses
-    last = responses.agg(F.max("run_id")).first()[0]
-    state = DeliveredState(spark, scratch, compact_every=100)
-    state.merge(responses.filter(F.col("run_id") < last))
-    state.merge(responses)
-    plan = state.current()._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
-    # The anti-joined base scan feeds the union directly; only the touched loans are exchanged.
-    anti = plan[plan.index("LeftAnti"):]
-    base_branch = anti[: anti.index("BroadcastExchange")]
-    assert "Exchange hashpartitioning" not in base_branch
-
-
 def test_poll_scope_filters_installments_before_the_shuffle(spark):
     df = jobs.changed_balance_records(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
