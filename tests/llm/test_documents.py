@@ -143,7 +143,7 @@ def test_mix_meets_targets_and_limits(spark):
     rnd = random.Random(6)
     rows = [(k, "w " * rnd.randint(0, 40), rnd.choice(["big"] * 20 + ["a", "tiny", None])) for k in range(3000)] + [(9999, None, "void"), (9998, " ", "void")]
     docs = _docs(spark, rows, ", source string")
-    args = dict(block_words=8, shard_words=5000)
+    args = dict(shard_words=5000)
     got = {r["doc_id"]: r for r in source_mix.mix(docs, **args).collect()}
     assert got == {r["doc_id"]: r for r in source_mix.mix(docs.repartition(7), **args).collect()}
     size, taken = Counter(), Counter()
@@ -162,16 +162,31 @@ def test_mix_meets_targets_and_limits(spark):
             break
         full |= over
     assert full and {s: round(target[s], 3) for s in names} == {rows[k][2] if k < 3000 else "void": round(r["target"], 3) for k, r in got.items()}
-    assert all(abs(taken[s] - target[s]) <= max(40, 0.01 * target[s]) for s in names), (taken, target)
+    # Each shard comes within a few words of its share.
+    assert all(abs(taken[s] - target[s]) <= 3 + size[s] / 1000 for s in names), (taken, target)
+    assert sum(taken.values()) == sum(size.values())
 
 
-def test_fixed_divisor_equals_handing_out_blocks_one_by_one():
-    targets, block = [530.0, 231.0, 88.0, 12.0, 3.0], 10
-    quota = [int(t / block + 0.5) for t in targets]
-    held = [0] * len(targets)
-    for _ in range(sum(quota)):
-        held[max(range(len(targets)), key=lambda i: targets[i] / (2 * held[i] + 1))] += 1
-    assert held == quota
+def test_a_source_of_few_words_gets_its_share(spark):
+    rows = [(0, "w " * 9, "tiny", 1), (1, None, None, 1), (2, "w " * 60_000, "a", 1), (2, "w " * 60_000, "a", 1), (None, "w w", "b", 1), (3, "", "b", 1)]
+    got = source_mix.mix(_docs(spark, rows, ", source string, size int")).collect()
+    assert len(got) == 6 and [r["taken"] for r in got if r["doc_id"] == 0] == [27] and [r["taken"] for r in got if r["doc_id"] is None] == [6]
+    assert sum(r["taken"] for r in got) == 120_011
+    assert source_mix.mix(_docs(spark, [], ", source string")).count() == 0
+
+
+def test_quotas_equal_handing_out_blocks_one_by_one(spark):
+    rnd = random.Random(8)
+    for kind in range(8):
+        shares = [rnd.choice([0.4, 0.49, rnd.uniform(0, 3), rnd.uniform(0, 90)]) if kind % 2 else rnd.uniform(0, 4) + 0.5 * rnd.random() for _ in range(40)]
+        most = [int(s) + (1 if kind < 4 else 100) for s in shares]
+        blocks = round(sum(shares))
+        held = [0] * len(shares)
+        for _ in range(blocks):
+            held[max((i for i in range(len(shares)) if held[i] < most[i]), key=lambda i: shares[i] / (2 * held[i] + 1))] += 1
+        parties = spark.createDataFrame(list(zip(range(len(shares)), shares, most, strict=True)), "party int, share double, most long")
+        got = {r["party"]: r["quota"] for r in source_mix.apportion(parties, ["party"], blocks).collect()}
+        assert [got[i] for i in range(len(shares))] == held, kind
 
 
 def _model():
