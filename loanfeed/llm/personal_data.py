@@ -19,6 +19,8 @@ from math import exp, log
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from loanfeed.llm.spans import between, blocks, let, matches, replace_spans
+
 KINDS = ("email", "ip", "card", "phone", "name", "number")
 
 #: Frequent given names and surnames, in lower case.
@@ -79,33 +81,10 @@ OTHER_CONTEXT = r"(?i)(?:article|build|chapter|isbn|issn|item|lot|model|order|pa
 CONTEXT_CHARS = 32
 
 
-def _let(value: Column, body) -> Column:
-    """`body(value)` with the value computed once for each row."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Leftmost matches that don't overlap, as `start`, `end` (code points, end exclusive) and `match`."""
-    gaps = F.split(text, pattern)
-
-    def placed(found: Column) -> Column:
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int, match: string>>").alias("spans"))
-
-        def step(s: Column, x: Column) -> Column:
-            begin = s["at"] + F.length(x["gap"])
-            end = begin + F.length(x["match"])
-            return F.struct(end.alias("at"), F.concat(s["spans"], F.array(F.struct(begin.alias("start"), end.alias("end"), x["match"].alias("match")))).alias("spans"))
-
-        both = F.arrays_zip(found.alias("match"), F.slice(gaps, F.lit(1), F.size(found)).alias("gap"))
-        return F.when(F.size(found) > 0, F.aggregate(both, start, step)["spans"]).otherwise(start["spans"])
-
-    return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
-
-
 def _valid(kind: str, match: Column) -> Column:
     """Whether a match of a fixed format passes its checks."""
     n = F.length(_digits(match))
@@ -126,13 +105,13 @@ def fixed_spans(text: Column) -> Column:
 
 def candidates(text: Column, fixed: Column) -> Column:
     """Doubtful spans outside the fixed ones, with `shape` and the labelers' votes: 1 personal, 0 not, -1 none."""
-    def judged(kind: str, m: Column) -> Column:
-        before = F.substring(text, F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT_CHARS)))
+    def judged(kind: str, parts: Column, m: Column) -> Column:
+        before = between(parts, F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0)), m["start"])
         context = F.when(before.rlike(PERSONAL_CONTEXT), 1).when(before.rlike(OTHER_CONTEXT), 0).otherwise(-1)
         digits = _digits(m["match"])
         if kind == "name":
             known = F.exists(F.split(F.lower(m["match"]), "[ .-]+"), lambda w: w.isin(*GIVEN_NAMES, *SURNAMES))
-            after = F.substring(text, m["end"] + 1, F.lit(CONTEXT_CHARS))
+            after = between(parts, m["end"], m["end"] + CONTEXT_CHARS)
             other = ~m["match"].rlike(f"^{TITLE}") & (m["match"].rlike(f"[ -]{NAMED_AFTER}$") | after.rlike(f"^[ -]{NAMED_AFTER}"))
             votes = (F.when(other, 0).otherwise(1), F.when(other, 0).when(known, 1).otherwise(-1), context)
             shape = F.concat(F.lit("name "), F.size(F.split(m["match"], " ")).cast("string"))
@@ -144,14 +123,13 @@ def candidates(text: Column, fixed: Column) -> Column:
             shape = F.concat(F.lit("number "), F.length(digits).cast("string"), marks)
         return F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), shape.alias("shape"), F.array(*[v.cast("int") for v in votes]).alias("votes"))
 
-    def free(m: Column) -> Column:
-        return ~F.exists(fixed, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
-
-    def of(kind: str) -> Column:
-        found = F.transform(F.filter(matches(text, PATTERNS[kind]), free), lambda m: judged(kind, m))
-        return F.when(text.rlike(MARKS[kind]), found).otherwise(F.array().cast(f"array<struct<{SPAN_FIELDS}, shape: string, votes: array<int>>>"))
+    def of(kind: str, rest: Column) -> Column:
+        found = let(blocks(text), lambda parts: F.transform(matches(rest, PATTERNS[kind]), lambda m: judged(kind, parts, m)))
+        return F.when(rest.rlike(MARKS[kind]), found).otherwise(F.array().cast(f"array<struct<{SPAN_FIELDS}, shape: string, votes: array<int>>>"))
 
-    return F.concat(*[of(kind) for kind in KINDS[4:]])
+    # Letters in place of the fixed spans keep candidates out of them.
+    rest = replace_spans(text, fixed, lambda s, apart, size: F.repeat(F.lit("x"), size))
+    return let(rest, lambda rest: F.concat(*[of(kind, rest) for kind in KINDS[4:]]))
 
 
 @dataclass(frozen=True)
@@ -229,18 +207,4 @@ def personal_spans(docs: DataFrame, model: SpanClassifier, text: str = "text", l
 
 def redact(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in square brackets; of overlapping spans the first to begin names all."""
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    empty = F.array().cast("array<struct<start: int, end: int, kind: string>>")
-
-    def joined(done: Column, s: Column) -> Column:
-        last = F.element_at(done, -1)
-        apart = (F.size(done) == 0) | (F.try_element_at(done, F.lit(-1))["end"] <= s["start"])
-        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], s["end"]).alias("end"), last["kind"].alias("kind"))
-        return F.when(apart, F.concat(done, F.array(s))).otherwise(F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(longer)))
-
-    def rebuilt(merged: Column) -> Column:
-        end = lambda i: F.coalesce(F.get(merged, i)["end"], F.lit(0))
-        pieces = F.transform(merged, lambda s, i: F.concat(F.substring(text, end(i - 1) + 1, s["start"] - end(i - 1)), F.lit("["), F.upper(s["kind"]), F.lit("]")))
-        return F.concat(F.array_join(pieces, ""), F.substring(text, end(F.size(merged) - 1) + 1, F.length(text)))
-
-    return F.when(F.size(spans) > 0, _let(F.aggregate(ordered, empty, joined), rebuilt)).otherwise(text)
+    return replace_spans(text, spans, lambda s, apart, size: F.when(apart, F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(""))

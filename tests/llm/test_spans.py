@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -80,6 +81,38 @@ def test_redaction_joins_overlapping_spans(spark):
     assert {r["id"]: r["t"] for r in got.collect()} == {1: "é[CARD][PHONE]89", 2: "abc", 3: None}
 
 
+def test_redaction_equals_a_loop_over_spans(spark):
+    rnd = random.Random(11)
+    rows = []
+    for k in range(60):
+        text = "".join(rnd.choice("aé🙂 \n") for _ in range(rnd.choice([5, 1023, 1024, 1025, 5000])))
+        spans = sorted((b := rnd.randrange(len(text)), min(len(text), b + rnd.choice([1, 3, 700, 2500])), rnd.choice(["ip", "card"])) for _ in range(rnd.choice([0, 1, 6, 600])))
+        rows.append((k, text, [(kind, a, b) for a, b, kind in rnd.sample(spans, len(spans))]))
+    expected = {}
+    for k, text, spans in rows:
+        out, at = "", 0
+        for a, b, kind in sorted((a, b, kind) for kind, a, b in spans):
+            out += text[at:a] + f"[{kind.upper()}]" if a >= at else ""
+            at = max(at, b)
+        expected[k] = out + text[at:]
+    docs = spark.createDataFrame(rows, "id int, text string, spans array<struct<kind: string, start: int, end: int>>")
+    assert {r["id"]: r["t"] for r in docs.select("id", personal_data.redact(F.col("text"), F.col("spans")).alias("t")).collect()} == expected
+
+
+def test_time_grows_in_proportion_to_matches(spark):
+    def seconds(n):
+        docs = spark.createDataFrame([(1, " ".join(f"10.{i % 250}.7.{i % 99} call 555-123-{i % 9000 + 1000}," for i in range(n)))], "doc_id long, text string")
+        began = time.monotonic()
+        found = personal_data.personal_spans(docs, personal_data.SpanClassifier(5.0, {"0:1": 1.0}))
+        row = found.select(F.size("spans").alias("n"), personal_data.redact(F.col("text"), F.col("spans")).alias("t")).first()
+        assert row["n"] == 2 * n and row["t"] == " ".join(["[IP] call [NUMBER],"] * n)
+        return time.monotonic() - began
+
+    seconds(100)
+    few, many = seconds(10_000), seconds(100_000)
+    assert many < 20 * few + 5, (few, many)
+
+
 def test_no_documents_no_spans(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert personal_data.personal_spans(docs, personal_data.learn_spans(docs)).collect() == []
