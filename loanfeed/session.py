@@ -11,12 +11,15 @@ from pyspark.sql import SparkSession
 # zone, no web UI, and streaming state in RocksDB on local disk (the delivery
 # counters keep one fingerprint per distinct reply with no watermark, which
 # must not live on the JVM heap), committed as changelogs to the checkpoint.
+# Recording the Python call site of every column costs more time than planning
+# the wide reports does, so it is off; errors then name the column only.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.stateStore.providerClass": (
