@@ -5,18 +5,20 @@ are the lexicon. It is split at random into subsets; a text's distinct terms fro
 hashed, are one part of its fingerprint. An edit changes the parts whose terms it touches, so the share
 of equal parts tells how alike two texts are.
 
-The lexicon is small however large the corpus is: a term must occur in a fixed share of all texts, and a
-text of n distinct terms can support only so many, so that at most (mean n) / `least_share` terms qualify.
-A language or subject that few texts share has hardly a term there, so texts with few terms of the lexicon
-are known by others of their own as well.
+The lower end of the band is a small share of all texts, so that languages and subjects which few texts share have their
+words in the lexicon too. A text of n distinct terms can support only so many terms of a given share, so that at most
+(mean n) / `least_share` qualify, however large the corpus is. Texts are held against a table with a bit for each of
+them by hash; now and then a term outside the band has the bit of another and counts as well, in every text alike.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window as W, functions as F
 
+from loanfeed.llm.spans import let
+
 PARTS = 64
-FEW = 8  # a text with fewer terms of the lexicon is known by others too
+BITS = 1 << 21
 NOTHING = 42  # the hash of an empty list, which is the hash's seed
 
 
@@ -26,36 +28,31 @@ def terms(text: Column, seed: int = 0) -> Column:
     return F.array_distinct(F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w, F.lit(seed))))
 
 
-def lexicon(docs: DataFrame, text: str = "text", least_share: float = 0.02, most_share: float = 0.1, seed: int = 0) -> list[int]:
-    """Hashed terms that occur in at least `least_share` and at most `most_share` of all texts, and in two at least."""
+def _bit(term: Column) -> Column:
+    return F.pmod(F.shiftright(term, 8), F.lit(BITS)).cast("int")
+
+
+def lexicon(docs: DataFrame, text: str = "text", least_share: float = 0.0005, most_share: float = 0.1, seed: int = 0) -> list[int]:
+    """The bits of terms that occur in at least `least_share` and at most `most_share` of all texts, and in two at least: 64 in each number."""
     n = docs.count()
     found = docs.select(F.explode(terms(F.col(text), seed)).alias("term")).groupBy("term").count()
-    kept = found.where((F.col("count") >= max(2.0, least_share * n)) & (F.col("count") <= max(2.0, most_share * n)))
-    return sorted(r["term"] for r in kept.select("term").collect())
+    kept = found.where((F.col("count") >= max(2.0, least_share * n)) & (F.col("count") <= max(2.0, most_share * n))).select(_bit(F.col("term")).alias("bit"))
+    words = kept.groupBy(F.shiftright("bit", 6).alias("place")).agg(F.bit_or(F.expr("shiftleft(1L, bit % 64)")).alias("bits"))
+    table = [0] * (BITS // 64)
+    for row in words.collect():
+        table[row["place"]] = row["bits"]
+    return table
 
 
 def fingerprint(text: Column, lexicon: list[int], seed: int = 0) -> Column:
-    """`PARTS` hashes for a text column.
-
-    A text with n terms of the lexicon, fewer than `FEW`, is known by a share of (FEW - n) / FEW of its other terms
-    as well: by all if n is 0. The share is chosen by hash, so an edit that changes n by one leaves most of them.
-    """
-    known = F.split(F.lit(",".join(map(str, lexicon))), ",").cast("array<bigint>") if lexicon else F.array().cast("array<bigint>")
+    """`PARTS` hashes for a text column. A text without any term of the lexicon has `NOTHING` in all."""
+    table = F.split(F.lit(",".join(map(str, lexicon))), ",").cast("array<bigint>")
+    known = F.filter(terms(text, seed), lambda t: F.getbit(F.get(table, F.shiftright(_bit(t), 6)), _bit(t) % 64) == 1)
 
     def parts(own: Column) -> Column:
         return F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.xxhash64(F.filter(own, lambda t: F.pmod(t, F.lit(PARTS)) == part)))
 
-    # The intersection comes in the order of its first side, which is sorted.
-    chosen = F.transform(F.array(terms(text, seed)), lambda t: _with_own(F.array_intersect(known, t), t))
-    return F.element_at(F.transform(chosen, parts), 1)
-
-
-def _with_own(some: Column, every: Column) -> Column:
-    def filled(found: Column) -> Column:
-        own = F.filter(every, lambda t: F.pmod(F.shiftright(t, 32), F.lit(FEW)) >= F.size(found))
-        return F.when(F.size(found) >= FEW, found).otherwise(F.array_sort(F.array_union(found, own)))
-
-    return F.element_at(F.transform(F.array(some), filled), 1)
+    return let(F.array_sort(known), parts)
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -84,7 +81,7 @@ def followers(keys: DataFrame) -> DataFrame:
     return inner.join(ends, "part").select("key", F.coalesce("up", "beyond").alias("up")).select("key", "up.*")
 
 
-def edit_likeness(docs: DataFrame, text: str = "text", key: str = "doc_id", least_share: float = 0.02, most_share: float = 0.1) -> DataFrame:
+def edit_likeness(docs: DataFrame, text: str = "text", key: str = "doc_id", least_share: float = 0.0005, most_share: float = 0.1) -> DataFrame:
     """How well fingerprints survive an edit, for every document.
 
     The edit replaces the last half of a text by the beginning of the next document's, in descending order

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loanfeed.llm import language_id, quality_classifier
 from loanfeed.llm.text_arrays import windows
+from tests.conftest import data_dir
 
 # Made-up languages: each builds words from its own syllables.
 SYLLABLES = {"aa": "lo mi ra ten su".split(), "bb": "kra zof pli gürt west".split()}
@@ -37,13 +38,27 @@ def test_languages_are_told_apart_and_texts_without_letters_rejected(spark):
 
 def test_language_evidence_does_not_depend_on_windows(monkeypatch):
     texts = pa.array([t for _, t, _, _ in _rows(30, 3)] + ["", None, "é" * 50])
-    model = language_id.train(texts.slice(0, 30).to_pylist(), [x for _, _, x, _ in _rows(30, 3)])
+    counted = [language_id.whole_and_part(t, 0.3, 0.5, 1 << 15) for t in texts.slice(0, 30).to_pylist()]
+    model = language_id.train([x[i] for i in (0, 1) for x in counted], [x for _, _, x, _ in _rows(30, 3)])
     mean, count = model.evidence(texts)
     monkeypatch.setattr(language_id, "WINDOW", 37)
     small_mean, small_count = model.evidence(texts)
+    assert (language_id.count_subwords(texts[0].as_py(), 1 << 15) == counted[0][0]).all()
     assert (count == small_count).all() and np.allclose(mean, small_mean, atol=1e-5)
 
 
+def test_languages_left_out_of_training_are_rejected(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet").where("text rlike '[a-z]'")
+    seen, new = docs.where("doc_id % 3 = 0"), docs.where("doc_id % 3 = 1")
+    languages = [r["lang"] for r in docs.select("lang").distinct().collect()]
+    assert len(languages) == 4
+    for out in languages:
+        model = language_id.learn_languages(seen.where(F.col("lang") != out))
+        rejected = new.groupBy((F.col("lang") == out).alias("unknown")).agg(F.avg((~language_id.identify(F.col("text"), model)["accepted"]).cast("int")).alias("part"))
+        part = {r["unknown"]: r["part"] for r in rejected.collect()}
+        assert part[True] > 0.9 and part[False] < 0.02, (out, part)
+
+
 def test_no_labelled_text_gives_no_language(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = language_id.learn_languages(empty)
