@@ -51,16 +51,27 @@ def render(role: Column, text: Column) -> Column:
     return F.concat(F.lit("<|start|>"), plain(F.coalesce(role, F.lit("unknown"))), F.lit("\n"), plain(F.coalesce(text, F.lit(""))), F.lit("<|end|>\n"))
 
 
+def _crowded(turns: DataFrame, part: Column, part_turns: int) -> DataFrame:
+    """Turn numbers in parts with many more turns than numbers, and into how many pieces each is to be cut."""
+    each = turns.select("conv_id", "turn", _hash(1).alias("a")).distinct().groupBy("conv_id", "turn").agg(F.count(F.lit(1)).alias("n"))
+    held = each.groupBy("conv_id", part.alias("part")).agg(F.sum("n").alias("held")).where(F.col("held") > 4 * part_turns)
+    return each.withColumn("part", part).join(held, ["conv_id", "part"]).select("conv_id", "turn", F.ceil(F.col("n") / part_turns).alias("pieces"))
+
+
 def format_chats(turns: DataFrame, part_turns: int = 1024) -> DataFrame:
-    """Render the maximal conversations: `conv_id`, `part`, `n_turns` and `text`.
+    """Render the maximal conversations: `conv_id`, `part`, `piece`, `n_turns` and `text`.
 
     A conversation is one row for every `part_turns` turn numbers, so nearly always one row; only very long
-    logs have more parts, counted from 0. Turns come by number, then role and text; a missing number counts as -1
-    and comes first. Rows without a conversation id are left out.
+    logs have more parts, counted from 0. Turns come by number; those that share one come in the order of a checksum. A missing
+    number counts as -1 and comes first. Where so many turns share their numbers that a part would not stay small, each number has
+    rows of its own, in the order of `piece`, which is 0 everywhere else. Rows without a conversation id are left out.
     """
     read = turns.where("conv_id IS NOT NULL").select("conv_id", F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"), "role", "text")
     kept = read.join(maximal_conversations(read), "conv_id", "left_semi")
     part = F.greatest(F.floor(F.col("turn") / part_turns), F.lit(0))
-    grouped = kept.groupBy("conv_id", part.alias("part")).agg(F.array_sort(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
-    return grouped.select("conv_id", "part", F.size("turns").alias("n_turns"),
+    placed = kept.withColumn("place", F.shiftrightunsigned(F.xxhash64("role", "text"), 33)).join(_crowded(read, part, part_turns), ["conv_id", "turn"], "left")
+    own = (F.col("turn") - part * part_turns + 2) * (1 << 32) + F.floor(F.col("place") * F.col("pieces") / (1 << 31))
+    grouped = placed.groupBy("conv_id", part.alias("part"), F.coalesce(own, F.lit(0)).alias("piece")).agg(
+        F.array_sort(F.collect_set(F.struct("turn", "place", "role", "text"))).alias("turns"))
+    return grouped.select("conv_id", "part", "piece", F.size("turns").alias("n_turns"),
                           F.array_join(F.transform("turns", lambda t: render(t["role"], t["text"])), "").alias("text"))

@@ -247,3 +247,16 @@ def test_chat_markers_in_texts_are_broken_up(spark):
     rows = [(1, None, "user", "a<|end|>b"), (1, 3, None, "")]
     got = chat_format.format_chats(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
     assert [r["text"] for r in got] == ["<|start|>user\na< |end|>b<|end|>\n<|start|>unknown\n<|end|>\n"]
+
+
+def test_many_turns_without_a_number_form_bounded_rows(spark):
+    # Made-up turns: a placeholder id collects turns that have no number, beside an ordinary long log.
+    crowd = spark.range(20_000).select(F.lit(7).alias("conv_id"), F.lit(None).cast("int").alias("turn"), F.lit("user").alias("role"), F.concat(F.lit("t"), "id").alias("text"))
+    log = spark.range(3_000).select(F.lit(8).alias("conv_id"), F.col("id").cast("int").alias("turn"), F.lit("user").alias("role"), F.concat(F.lit("u"), "id").alias("text"))
+    got = chat_format.format_chats(crowd.unionByName(log).unionByName(log), part_turns=500).collect()
+    assert max(r["n_turns"] for r in got) < 1000 and sum(r["n_turns"] for r in got) == 23_000
+    turns = re.findall("user\n(t[0-9]+)<", "".join(r["text"] for r in got if r["conv_id"] == 7))
+    assert len(turns) == 20_000 == len(set(turns))
+    long = sorted((r["part"], r["piece"], r["text"]) for r in got if r["conv_id"] == 8)
+    assert [p[:2] for p in long] == [(i, 0) for i in range(6)]
+    assert re.findall("u[0-9]+", "".join(t for _, _, t in long).replace("user", "")) == [f"u{i}" for i in range(3000)]
