@@ -6,7 +6,7 @@ columns of `documents`: `doc_id`, `text`, `lang`, `source` and `n_chars`, the nu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from loanfeed.llm import language_id, personal_data, sentencepiece_codec, simhash, source_mix
 from loanfeed.llm.text_arrays import use_small_batches
@@ -28,12 +28,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the least id of each group whose fingerprints are linked.
 
-    Rows that repeat that id stay one; a document without an id can't be told from others and stays.
+    Of rows that repeat that id, the one with the least text stays; a document without an id can't be told from others and stays.
     """
     use_small_batches(spark)
     groups = simhash.near_duplicates(docs.select("doc_id", "text"), shingle_words=3, max_bits=2)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("text", "source", "lang"))
+    kept = docs.join(first, "doc_id", "left_semi").withColumn("_nth", nth).where("_nth = 1").drop("_nth")
     return kept.unionByName(docs.where("doc_id IS NULL")).select(*COLUMNS)
 
 
@@ -48,11 +49,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat or drop documents so that sources come near their target weights.
 
     A document has a row for every pass over its source that takes half of its words or more. Documents
-    without words or without an id are in no mix.
+    without words are in no mix. One without an id goes by its content instead.
     """
-    mixed = source_mix.mix(docs.where("doc_id IS NOT NULL"))
-    copies = mixed.select("doc_id", F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int").alias("_copies")).where("_copies > 0")
-    return docs.select(*COLUMNS).join(copies.dropDuplicates(["doc_id"]), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*COLUMNS)
+    content = F.concat(F.lit("="), F.xxhash64("text", "source", "lang").cast("string"))
+    keyed = docs.select(*COLUMNS).withColumn("_key", F.coalesce(F.col("doc_id").cast("string"), content))
+    mixed = source_mix.mix(keyed, key="_key")
+    copies = mixed.groupBy("_key").agg(F.max(F.round(F.col("taken") / F.greatest("size", F.lit(1)))).cast("int").alias("_copies")).where("_copies > 0")
+    return keyed.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
