@@ -98,6 +98,11 @@ def to_cents(amount: str | Column) -> Column:
     return (col(amount) * F.lit(100)).cast(LongType())
 
 
+def sum_cents(*amounts: str | Column) -> Column:
+    """Sum of money amounts in cents; null amounts count as 0."""
+    return reduce(lambda a, b: a + b, [F.coalesce(to_cents(a), F.lit(0)) for a in amounts])
+
+
 def decimal_literal(value) -> Column:
     """An exact decimal literal, written as SQL (much cheaper to build than a Python Decimal literal)."""
     return F.expr(f"{Decimal(str(value))}BD")

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanfeed.operators import risk
-from loanfeed.operators import (aging, delinquency, delivery, dues, history, lifetime, monitoring, movements, payments, pickup, portfolio,
-                                profile, quality, waterfall)
+from loanfeed.operators import (aging, delinquency, delivery, dues, exposure, history, lifetime, month_close, monitoring, movements, payments,
+                                pickup, portfolio, profile, quality, waterfall)
 from loanfeed.plans import report as report_plan
 from loanfeed.plans import delivery as delivery_plan
 from loanfeed.plans.incremental import incremental_report, select_loans
@@ -487,6 +487,46 @@ def delinquency_projection(spark: SparkSession, root: str, months: int = 12) ->
     return history.delinquency_projection(Ledger(spark, root).loan_month_ends, months)
 
 
+# --- month end --------------------------------------------------------------------
+
+
+def month_end_history_run(
+    spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 6, 30), last: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Closes the month of `as_of`: returns the month-end history with that month's rows replaced by the loans' present state.
+
+    The history comes from the ledger, or from the table that an earlier run wrote to ``last``. The new one is written
+    to ``target``, a new folder under the shared checkpoint root unless given, with a subfolder for each month end.
+    """
+    led = Ledger(spark, root)
+    schema = SCHEMAS["loan_month_ends"]
+    before = spark.read.schema(schema).parquet(last) if last else led.loan_month_ends
+    closed = month_close.loans_at_month_end(led.loans, led.installments, led.payments, as_of)
+    path = target or scratch_path(spark, "month_end_history")
+    history_now = month_close.history_after_close(before, closed, as_of)
+    history_now.hint("rebalance", "month_end").write.partitionBy("month_end").parquet(path)
+    return spark.read.schema(schema).parquet(path).select(schema.fieldNames())
+
+
+def credit_bureau_report(spark: SparkSession, root: str, month_end: dt.date = dt.date(2026, 6, 30), target: str | None = None) -> DataFrame:
+    """Writes a month's file for a credit bureau and returns all its records, those it can't use with the reason in `rejected`.
+
+    ``target``, a new folder under the shared checkpoint root unless given, gets two subfolders in one pass:
+    ``usable=true`` is the file to send, ``usable=false`` holds the rejected records.
+    """
+    led = Ledger(spark, root)
+    report = month_close.credit_bureau_report(led.loan_month_ends, led.loans, led.customers, month_end)
+    path = target or scratch_path(spark, "credit_bureau")
+    report.withColumn("usable", F.col("rejected").isNull()).write.partitionBy("usable").parquet(path)
+    return spark.read.schema(report.schema).parquet(path).select(report.columns)
+
+
+def obligor_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """What the lender stands to lose with each person, across all their customer records."""
+    led = Ledger(spark, root)
+    return exposure.obligor_exposure(led.loans, led.credit_lines, quality.customer_identity_clusters(led.customers))
+
+
 # --- reconciliation and enquiries ---------------------------------------------------
 
 

@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from loanfeed.functions.columns import days_between, from_cents, to_cents
+from loanfeed.functions.columns import days_between, from_cents, sum_cents
 from loanfeed.functions.scan import Scan, running, with_ranges
 
 PAID_PARTS = ("cap_ordinary", "cap_late", "cap_overdue", "int_ordinary", "int_late", "int_overdue")
 
 
-def _cents(*parts: str) -> Column:
-    return reduce(lambda a, b: a + b, [F.coalesce(to_cents(p), F.lit(0)) for p in parts])
-
-
 def money_held(payments: DataFrame, split_rows: int = 1_000_000) -> DataFrame:
     """The payment lines whose money is still held in the end, and up to which level it fills the loan's pot (``level``, in cents).
 
@@ -25,7 +19,7 @@ def money_held(payments: DataFrame, split_rows: int = 1_000_000) -> DataFrame:
     A line keeps what lies between the level before it, or zero, and the lowest level ever reached from then on.
     """
     order = ["paid_date", "transaction_no"]
-    lines = payments.dropDuplicates(["transaction_no"]).select("loan_id", *order, _cents(*PAID_PARTS).alias("_cents"))
+    lines = payments.dropDuplicates(["transaction_no"]).select("loan_id", *order, sum_cents(*PAID_PARTS).alias("_cents"))
     levels = running(with_ranges(lines, "loan_id", order, split_rows), "loan_id", order, _after=Scan("_cents"))
     kept = running(levels, "loan_id", order, level=Scan("_after", "min", backwards=True))
     return kept.filter(F.col("level") > F.greatest(F.col("_after") - F.col("_cents"), F.lit(0))).select("loan_id", *order, "level")
@@ -39,7 +33,7 @@ def payment_waterfall(payments: DataFrame, installments: DataFrame, split_rows:
     all scans are split where a loan has very many rows.
     """
     due = ["due_date", "installment_id"]
-    owed = installments.select("loan_id", *due, _cents("principal", "interest").alias("_cents")).filter("_cents > 0")
+    owed = installments.select("loan_id", *due, sum_cents("principal", "interest").alias("_cents")).filter("_cents > 0")
     debts = running(with_ranges(owed, "loan_id", due, split_rows), "loan_id", due, level=Scan("_cents"))
     line, debt = F.struct("level", "transaction_no", "paid_date"), F.struct("level", "installment_id", "due_date")
     cuts = (
