@@ -1,9 +1,9 @@
 """Personal data in texts: fixed formats, and doubtful spans judged by weak supervision.
 
 E-mail addresses, IP addresses, card numbers and phone numbers in international form are found by
-pattern and arithmetic alone. Names after a title, frequent given names with a surname, and other long
-numbers are candidates: three labelers (a pattern, a gazetteer and the words before the span) each vote
-personal, not personal, or nothing.
+pattern and arithmetic alone. Names after a title, frequent given names with a surname, capitalised words
+after one that addresses or introduces a person, and other long numbers are candidates: three labelers (a
+pattern, a gazetteer and the words before the span) each vote personal, not personal, or nothing.
 Expectation-maximisation estimates from the votes' agreement how reliable each labeler is, and with the
 estimated labels trains a small classifier over each span's votes and shape, which has the last word.
 
@@ -54,10 +54,22 @@ def _any_of(names: list[str]) -> str:
 
 TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Mlle|Sr|Sra)\.?\x20"
 GIVEN = _any_of(GIVEN_NAMES)
-NAME_START = r"(?=\p{Lu})(?<![\p{L}\p{N}_])"
+#: Words that address or introduce a person, in English, German, French and Spanish.
+PERSON_CUES = """
+ask asked call called contact dear email hello hi meet met named phone regards signed sincerely tell text thank
+frag frage fragen gruß grüße hallo kontaktieren liebe lieber namens anrufen
+appelez bonjour cher chère contacter contactez cordialement demandez nommé nommée
+atentamente contactar contacte estimada estimado hola llamada llamado llame pregunte querida querido saludos
+""".split()
+AFTER_CUE = rf"(?<=(?<!\p{{L}})(?i:{'|'.join(PERSON_CUES)})[,:]?\s)"
+#: A name begins with a capital. That of a saint belongs to a church, a town or a day more often than to a person.
+NAME_START = r"(?=\p{Lu})(?<![\p{L}\p{N}_])(?<!(?<!\p{L})(?:Saint|Sainte|Sankt|San|Santa|Santo|St\.?)[ -])"
 #: Given names, perhaps initials and words such as "von", a surname that may be a double one, and a second surname if it is frequent.
 FULL_NAME = (rf"{GIVEN}(?:[ -]{GIVEN}){{0,3}}(?:\x20\p{{Lu}}\.){{0,2}}\x20(?:(?:da|de|del|der|di|du|la|le|van|von|zu)\x20){{0,2}}"
              rf"(?:\p{{Lu}}['’])?\p{{Lu}}\p{{L}}{{1,30}}+(?:-\p{{Lu}}\p{{L}}{{1,30}}+)?+(?:\x20(?:y\x20)?{_any_of(SURNAMES)})?+")
+NAME_WORD = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?+(?!\p{L})"
+#: Two or three capitalised words, listed or not.
+CUED_NAME = rf"{AFTER_CUE}{NAME_WORD}(?:\x20\p{{Lu}}\.){{0,2}}(?:\x20(?:(?:al|bin|da|de|del|der|di|du|la|le|van|von|zu)\x20){{0,2}}{NAME_WORD}){{1,2}}+"
 # Atomic groups and look-behinds keep the time linear on long runs of one kind of character: a match can
 # only begin where such a run begins, or where the last match ended (\G).
 PATTERNS = {
@@ -65,17 +77,19 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "name": rf"{NAME_START}(?:(?:{TITLE})?{FULL_NAME}|{TITLE}\p{{Lu}}\p{{Ll}}{{1,30}}(?: \p{{Lu}}\p{{Ll}}{{1,30}})?+)",
+    "name": rf"{NAME_START}(?:(?:{TITLE})?{FULL_NAME}|{TITLE}\p{{Lu}}\p{{Ll}}{{1,30}}(?: \p{{Lu}}\p{{Ll}}{{1,30}})?+|{CUED_NAME})",
     "number": r"(?<![0-9A-Za-z.+-])[0-9](?:[ .-]?[0-9]){6,18}(?![0-9A-Za-z]|[.-][0-9]|\x20[0-9]++(?![A-Za-z]))",
 }
 #: What a text must hold to have a match of the kind at all. Most texts lack it, and finding that out is cheap.
-MARKS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+", "name": rf"{NAME_START}(?:{TITLE}|{GIVEN}[ -])", "number": "[0-9]"}
+MARKS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+", "name": rf"{NAME_START}(?:{TITLE}|{GIVEN}[ -]|{AFTER_CUE})", "number": "[0-9]"}
 SPAN_FIELDS = "kind: string, start: int, end: int"
 BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2}|(?<=0))"
 
-#: What turns a name into that of a place or an organisation, as its last word or the next one.
-NAMED_AFTER = (r"(?i:airport|allee|avenida|avenue|bridge|calle|church|college|foundation|fundación|gmbh|hospital|inc|institut|institute|kirche|"
-               r"ltd|museum|park|platz|road|school|schule|square|station|stiftung|strasse|straße|street|universidad|universität|university)(?!\p{L})")
+#: What turns a name into that of a place, an organisation or an office, as its last word or the next one.
+NAMED_AFTER = (r"(?i:agency|airport|allee|avenida|avenue|bank|board|bridge|calle|center|centre|church|city|club|college|committee|company|corp|"
+               r"customer|customers|department|desk|foundation|fundación|gmbh|group|hospital|hotel|inc|institut|institute|kirche|kundendienst|"
+               r"license|line|ltd|madam|manager|members|museum|office|park|platz|police|resources|road|sales|school|schule|service|services|"
+               r"sir|square|station|stiftung|strasse|straße|street|support|team|universidad|universität|university)(?!\p{L})")
 PERSONAL_CONTEXT = r"(?i)(?:account|call|card|cell|contact|fax|iban|konto|mobile|m[oó]vil|passport|phone|ssn|tel[eé]?\w*|handy)\W*(?:\w+\W+)?$"
 OTHER_CONTEXT = r"(?i)(?:article|build|chapter|isbn|issn|item|lot|model|order|page|part|release|serial|sku|version|vol\w*)\W*(?:\w+\W+)?$"
 CONTEXT_CHARS = 32
@@ -107,7 +121,7 @@ def candidates(text: Column, fixed: Column) -> Column:
     """Doubtful spans outside the fixed ones, with `shape` and the labelers' votes: 1 personal, 0 not, -1 none."""
     def judged(kind: str, parts: Column, m: Column) -> Column:
         before = between(parts, F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0)), m["start"])
-        context = F.when(before.rlike(PERSONAL_CONTEXT), 1).when(before.rlike(OTHER_CONTEXT), 0).otherwise(-1)
+        context = F.when(before.rlike(f"{AFTER_CUE}$" if kind == "name" else PERSONAL_CONTEXT), 1).when(before.rlike(OTHER_CONTEXT), 0).otherwise(-1)
         digits = _digits(m["match"])
         if kind == "name":
             known = F.exists(F.split(F.lower(m["match"]), "[ .-]+"), lambda w: w.isin(*GIVEN_NAMES, *SURNAMES))

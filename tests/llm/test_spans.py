@@ -74,6 +74,20 @@ def test_names_without_a_title_are_found(spark):
     assert [red[k] for k in range(8)] == ["please contact [NAME] today", "then [NAME] left", "and [NAME] came", "Ask [NAME], please", *texts[4:]]
 
 
+def test_names_outside_the_lists_are_found_by_what_comes_before_them(spark):
+    # Made-up people, and places, offices and brands with capitals.
+    people = ["call Wei Zhang now", "ask Priya Raghunathan today", "Dear Oluwaseun Adeyemi, we", "please contact Yuki O'Hara-Tanaka by noon",
+              "Regards,\nNguyễn Thảo", "bitte Kontaktieren Mehmet Yıldız heute", "named Omar bin Khalid who"]
+    others = ["Saint Thomas Aquinas", "call Customer Service now", "contact Human Resources today", "Dear Hiring Manager, we", "in Elm Street near Grand Plaza",
+              "the Apache License and the General Public License", "recall Blue Ocean waves", "Sankt Peter Ording", "call Berlin today"]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate((people + others) * 30)], "doc_id long, text string")
+    found = personal_data.personal_spans(docs, personal_data.learn_spans(docs))
+    red = {r["doc_id"]: r["t"] for r in found.select("doc_id", personal_data.redact(F.col("text"), F.col("spans")).alias("t")).collect()}
+    assert [red[k] for k in range(len(people))] == ["call [NAME] now", "ask [NAME] today", "Dear [NAME], we", "please contact [NAME] by noon",
+                                                    "Regards,\n[NAME]", "bitte Kontaktieren [NAME] heute", "named [NAME] who"]
+    assert [red[k + len(people)] for k in range(len(others))] == others
+
+
 def test_redaction_joins_overlapping_spans(spark):
     spans = "array<struct<kind: string, start: int, end: int>>"
     rows = [(1, "é23456789", [("ip", 4, 6), ("card", 1, 5), ("phone", 6, 7)]), (2, "abc", []), (3, None, [])]
