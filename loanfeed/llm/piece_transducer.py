@@ -1,8 +1,9 @@
 """SentencePiece segmentation as the cheapest path through a weighted transducer.
 
-The machine reads normalised characters and writes piece ids. It is compiled from three parts:
+The machine reads characters and writes piece ids. It is compiled from three parts:
 
-* the normaliser: a blank becomes the word mark U+2581, and one mark is put before the text;
+* the normaliser: the model's own character map, if it has one, rewrites characters; then a blank becomes the
+  word mark U+2581, and one mark is put before the text;
 * the pieces: a path for each piece of the vocabulary, with a weight at its end;
 * byte fallback: a character that no piece holds is written as the byte pieces of its UTF-8 form.
 
@@ -24,6 +25,8 @@ from dataclasses import dataclass, field
 import numpy as np
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from loanfeed.llm.normaliser import Normaliser, read_rules
+
 MARK = "▁"
 UNKNOWN = -1  # the output of a character that no piece holds
 BEGIN = -2  # stands before the first piece of a word
@@ -40,19 +43,21 @@ class Vocabulary:
     scores: list[float]
     byte_ids: list[int]
     merges: bool = True
+    normalise: Normaliser = Normaliser({})
 
     @classmethod
     def parse(cls, model: bytes) -> "Vocabulary":
-        """Read a SentencePiece model. Models that rewrite characters while normalising are refused."""
+        """Read a SentencePiece model. Models without a leading word mark, or that keep blanks as they are, are refused."""
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         norm, trainer = proto.normalizer_spec, proto.trainer_spec
-        if norm.precompiled_charsmap or norm.remove_extra_whitespaces or not norm.add_dummy_prefix or not norm.escape_whitespaces:
-            raise ValueError("only models with the identity normaliser and a leading word mark are supported")
+        if not norm.add_dummy_prefix or not norm.escape_whitespaces:
+            raise ValueError("only models with a leading word mark and blanks written as marks are supported")
         sp = SentencePieceProcessor(model_proto=model)
         n = sp.get_piece_size()
         plain = [not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i)) for i in range(n)]
         return cls([sp.id_to_piece(i) if plain[i] else None for i in range(n)], [sp.get_score(i) for i in range(n)],
-                   [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)], trainer.model_type == trainer.BPE)
+                   [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)], trainer.model_type == trainer.BPE,
+                   Normaliser(read_rules(norm.precompiled_charsmap), norm.remove_extra_whitespaces))
 
 
 @dataclass
@@ -166,6 +171,7 @@ class Transducer:
         """Piece ids of all texts in a row, and where each text's ids begin (one more entry for the end)."""
         if len(self.states) > MAX_STATES:
             self._restart()
+        texts = [self.vocabulary.normalise(t) for t in texts]
         chars = np.frombuffer("".join([MARK + t if t else "" for t in texts]).encode("utf-32-le", "surrogatepass"), np.uint32)
         sizes = np.array([len(t) + bool(t) for t in texts], np.int64)
         offsets = np.concatenate([[0], np.cumsum(sizes)])

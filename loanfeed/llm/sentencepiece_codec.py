@@ -69,7 +69,7 @@ def _slices(batch: pa.Array, size: int = WINDOW // 2) -> Iterator[list[str]]:
 
 
 def decode(ids: Column, model: bytes) -> Column:
-    """The text that piece ids stand for. Null ids give an empty text; bytes that are no UTF-8 become U+FFFD."""
+    """The text that piece ids stand for, as the model's normaliser left it. Null ids give an empty text; bytes that are no UTF-8 become U+FFFD."""
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

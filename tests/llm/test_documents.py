@@ -5,9 +5,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
+from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from loanfeed.llm import chat_format, lexicon_match, quality_rules, sentencepiece_codec, simhash, source_mix
 from loanfeed.llm.piece_transducer import Transducer, Vocabulary
@@ -206,6 +208,22 @@ def test_pieces_equal_those_of_the_models_own_encoder(spark):
         assert got[k]["back"] == own.decode(got[k]["ids"]) == (t or "").replace("▁", " ")
 
 
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc", "nmt_nfkc_cf"])
+@pytest.mark.parametrize("trim", [True, False])
+def test_models_with_a_character_map_are_normalised_as_by_their_own_encoder(rules, trim):
+    proto = ModelProto.FromString(_model())
+    made = sentencepiece.SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    proto.normalizer_spec.CopyFrom(ModelProto.FromString(made).normalizer_spec)
+    proto.normalizer_spec.remove_extra_whitespaces = trim
+    model = proto.SerializeToString()
+    own, machine, rnd = sentencepiece.SentencePieceProcessor(model_proto=model), Transducer(Vocabulary.parse(model)), random.Random(9)
+    texts = ["", " ", " \t\n ", "▁", "  ﬁne  ½ ﾊﾟ ", "e\u0301\u0323 a\u0308\u0304", "\u1112\u1161\u11ab글", "¨ ¨¨ x¨", "①②Ⅷ…™ \u00ad\u200b\ufeff", "ÅÄ straße İ"]
+    texts += ["".join(rnd.choice(" aeo\u0301\u0308\u0323é▁\t\n.ﬁ½¨ﾊﾟ\u3099か\u1100\u1161🙂Åß") for _ in range(rnd.randint(0, 40))) for _ in range(3000)]
+    ids, starts = machine.encode(texts)
+    for k, text in enumerate(texts):
+        assert ids[starts[k] : starts[k + 1]].tolist() == own.encode(text), text
+
+
 def test_weighted_pieces_take_the_cheapest_path():
     # A made-up vocabulary with scores: each text is compared with the best of all its segmentations.
     pieces = {"▁": -1.5, "a": -2.0, "b": -2.5, "ab": -3.1, "ba": -3.0, "aba": -5.2, "▁a": -2.2, "bb": -6.0, "abab": -6.1}
