@@ -11,34 +11,40 @@ from pyspark.sql.types import DecimalType, IntegerType
 from loanfeed.functions.columns import CLOSED_LOAN_STATUSES, as_date, days_between, from_cents, norm_code, to_cents
 
 STEPS = 60
-
-
-def _log_value(flows: Column, rate: Column) -> tuple[Column, Column]:
-    """Log of the flows' value at a continuous yearly rate, and by how much it falls with the rate (their mean age).
-
-    Discounting is taken relative to the flow that counts most, so that no rate overflows.
-    """
-    pivot = F.when(rate < 0, F.array_max(F.transform(flows, lambda f: f["years"]))).otherwise(F.array_min(F.transform(flows, lambda f: f["years"])))
-    worth = lambda f: f["amount"] * F.exp(-rate * (f["years"] - pivot))
-    total = F.aggregate(flows, F.lit(0.0), lambda s, f: s + worth(f))
-    aged = F.aggregate(flows, F.lit(0.0), lambda s, f: s + worth(f) * f["years"])
-    return F.log(total) - rate * pivot, aged / total
+LAST_STEP = 1e-9
 
 
 def yearly_rate(flows: Column, amount: Column) -> Column:
     """The rate, in percent a year, at which ``flows`` (array of ``years``, ``amount``, all above 0) are worth ``amount``.
 
     The log of the value is convex and falls with the rate, so that Newton's steps come to its root from the left
-    after the first, whatever the start: they need no bracket. Steps end as soon as they no longer matter.
+    after the first, whatever the start: they need no bracket. A step leaves an error near its own square, so that the
+    search ends with the first one below ``LAST_STEP``; a much smaller bound would be lost in rounding and never met.
+    Each step goes through the flows once: the time grows with their number.
     """
 
     def step(state: Column, _: Column) -> Column:
-        value, age = _log_value(flows, state["rate"])
-        move = (value - F.log(amount)) / age
-        done = F.abs(move) <= 1e-15 * F.greatest(F.lit(1.0), F.abs(state["rate"]))
-        return F.when(state["done"], state).otherwise(F.struct((state["rate"] + move).alias("rate"), done.alias("done")))
-
-    start = F.struct(F.lit(0.0).alias("rate"), F.lit(False).alias("done"))
+        rate = state["rate"]
+        # Discounting is taken relative to the flow that counts most, so that no rate overflows.
+        pivot = F.when(rate < 0, state["last"]).otherwise(state["first"])
+
+        def add(sums: Column, flow: Column) -> Column:
+            worth = flow["amount"] * F.exp(-rate * (flow["years"] - pivot))
+            return F.struct((sums["total"] + worth).alias("total"), (sums["aged"] + worth * flow["years"]).alias("aged"))
+
+        def moved(sums: Column) -> Column:
+            # The log of the value falls with the rate by the mean age of the flows.
+            move = (F.log(sums["total"]) - rate * pivot - state["goal"]) / (sums["aged"] / sums["total"])
+            return F.struct((rate + move).alias("rate"), (F.abs(move) <= LAST_STEP).alias("done"), *(state[k].alias(k) for k in ("first", "last", "goal")))
+
+        nothing = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("aged"))
+        return F.when(state["done"], state).otherwise(F.aggregate(flows, nothing, add, moved))
+
+    years = F.transform(flows, lambda f: f["years"])
+    start = F.struct(
+        F.lit(0.0).alias("rate"), F.lit(False).alias("done"),
+        F.array_min(years).alias("first"), F.array_max(years).alias("last"), F.log(amount).alias("goal"),
+    )
     return 100 * F.expm1(F.aggregate(F.sequence(F.lit(1), F.lit(STEPS)), start, step)["rate"])
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import time
 from collections import defaultdict
 from decimal import Decimal as D
 
@@ -146,6 +147,19 @@ def test_effective_rates_of_odd_loans(spark):
     assert -100 <= got[8] < 0 and got[9] > 0
 
 
+def test_effective_rates_take_time_in_proportion_to_the_schedule(spark):
+    def solved(days):
+        t = tables(spark, loans=[dict(loan_id=1, start_date=DAY, amount=D(days), fixed_rate=D(1))],
+                   installments=[dict(loan_id=1, installment_id=i, start_date=DAY, due_date=DAY + dt.timedelta(i), principal=D("1.10")) for i in range(1, days + 1)])
+        began = time.monotonic()
+        rate = loan_effective_rates(t.loans, t.installments).collect()[0]["effective_rate"]
+        assert _worth([(i, 1.1) for i in range(1, days + 1)], rate) == pytest.approx(days)
+        return time.monotonic() - began
+
+    solved(10)
+    assert solved(2500) < 5 * solved(500) + 5
+
+
 def test_survival_of_a_hand_worked_product(spark):
     as_of, start = dt.date(2026, 6, 30), dt.date(2026, 1, 1)
     rows = [dict(first_default_date=start + dt.timedelta(10), status="A"), dict(first_default_date=start + dt.timedelta(30), status="K"),
